@@ -185,3 +185,103 @@ def build_code_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "dataset", F.lit("edge").alias("kind"), "id", "label", "source", "target",
         F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"), "is_contains")
     return v_rows.unionByName(e_rows)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+GRAPH_VERTICES_SQL = """
+SELECT dataset, 'node' AS tier, ord, id, label FROM (SELECT DISTINCT ON (dataset, ord) * FROM graph_nodes)
+UNION ALL SELECT dataset, 'c1', ord, id, c1_category FROM (SELECT DISTINCT ON (dataset, ord) * FROM categories)
+UNION ALL SELECT dataset, 'c2', ord, id, c2_name FROM (SELECT DISTINCT ON (dataset, ord) * FROM subcategories)
+"""
+
+_SUBS = "(SELECT DISTINCT ON (dataset, ord) * FROM subcategories)"
+
+MEMBERSHIP_EDGES_SQL = f"""
+SELECT s.dataset, s.ord AS sub_ord, CAST(p - 1 AS INTEGER) AS position,
+       'c2-' || coalesce(s.id, 'null') || '-to-node-' || coalesce(s.node_ids[p], 'null') AS id,
+       s.id AS source, s.node_ids[p] AS target, 'contains' AS label
+FROM {_SUBS} s, LATERAL (SELECT unnest(range(1, len(s.node_ids) + 1)) AS p) t
+WHERE s.node_ids IS NOT NULL
+"""
+
+HIERARCHY_EDGES_SQL = f"""
+SELECT dataset, ord AS sub_ord, 'c1-' || coalesce(c1_category_id, 'null') || '-to-c2-' || coalesce(id, 'null') AS id,
+       c1_category_id AS source, id AS target, 'contains' AS label
+FROM {_SUBS}
+"""
+
+SUBCATEGORY_NAME_INDEX_SQL = f"""
+SELECT dataset, name, sub_id FROM (
+  SELECT dataset, ord, id AS sub_id, coalesce(c2_name, id) AS name FROM {_SUBS})
+WHERE name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY dataset, name ORDER BY ord DESC) = 1
+"""
+
+
+def _resolved_sql(table: str) -> str:
+    return f"""
+WITH idx AS ({SUBCATEGORY_NAME_INDEX_SQL}),
+r AS (
+  SELECT rel.dataset, rel.ord AS rel_ord, rel.id, coalesce(a.sub_id, rel.from_c2) AS source,
+         coalesce(b.sub_id, rel.to_c2) AS target, rel.relationship_type AS label
+  FROM (SELECT DISTINCT ON (dataset, ord) * FROM {table}) rel
+  LEFT JOIN idx a ON a.dataset = rel.dataset AND a.name = rel.from_c2
+  LEFT JOIN idx b ON b.dataset = rel.dataset AND b.name = rel.to_c2)
+SELECT * FROM r WHERE source IS NOT NULL AND source <> '' AND target IS NOT NULL AND target <> ''
+"""
+
+
+RELATIONSHIP_EDGES_SQL = _resolved_sql("c2_relationships")
+CROSS_RELATIONSHIP_EDGES_SQL = _resolved_sql("cross_relationships")
+
+SIMPLE_GRAPH_EDGES_SQL = f"""
+WITH e AS (
+  SELECT dataset, source, target FROM (SELECT DISTINCT ON (dataset, ord) * FROM graph_edges)
+  UNION ALL SELECT dataset, source, target FROM ({HIERARCHY_EDGES_SQL})
+  UNION ALL SELECT dataset, source, target FROM ({MEMBERSHIP_EDGES_SQL})
+  UNION ALL SELECT dataset, source, target FROM ({RELATIONSHIP_EDGES_SQL})
+  UNION ALL SELECT dataset, source, target FROM ({CROSS_RELATIONSHIP_EDGES_SQL}))
+SELECT DISTINCT dataset, source, target FROM e
+WHERE source IS NOT NULL AND source <> '' AND target IS NOT NULL AND target <> ''
+"""
+
+OVERLAY_NODE_UPDATES_SQL = """
+WITH n AS (SELECT DISTINCT ON (dataset, ord) * FROM graph_nodes),
+u AS (SELECT * FROM node_updates WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY dataset, id ORDER BY ord DESC) = 1)
+SELECT n.dataset, n.ord, n.id,
+  CASE WHEN u.id IS NOT NULL THEN coalesce(u.label, n.label) ELSE n.label END AS label,
+  CASE WHEN u.id IS NOT NULL THEN u.x ELSE coalesce(n.position.x, n.x) END AS x,
+  CASE WHEN u.id IS NOT NULL THEN u.y ELSE coalesce(n.position.y, n.y) END AS y,
+  u.id IS NOT NULL AS matched
+FROM n LEFT JOIN u ON u.dataset = n.dataset AND u.id = n.id
+"""
+
+DESCRIBE_VERTICES_SQL = """
+SELECT dataset, ord, id,
+  CASE WHEN type IN ('class', 'interface') THEN 'class'
+       WHEN type IN ('method', 'function', 'constructor') THEN 'function'
+       WHEN type IN ('variable', 'property') THEN 'variable'
+       WHEN type = 'file' THEN 'file' WHEN type = 'folder' THEN 'folder' ELSE 'other' END AS family,
+  coalesce(syntax_type, type) AS kind,
+  CASE WHEN file_path IS NULL THEN NULL ELSE string_split(file_path, '/')[-1] END AS file_name,
+  coalesce(is_abstract, false) AS is_abstract, coalesce(is_override, false) AS is_override
+FROM (SELECT DISTINCT ON (dataset, ord) * FROM graph_nodes)
+"""
+
+CATEGORY_MEMBER_COUNTS_SQL = """
+WITH ids AS (SELECT DISTINCT dataset, id FROM graph_nodes WHERE id IS NOT NULL),
+r AS (
+  SELECT dataset, 'c1' AS tier, ord, id, coalesce(c1_category, id) AS title,
+         coalesce(nodes_in_category, 0) AS stated, node_ids
+  FROM (SELECT DISTINCT ON (dataset, ord) * FROM categories)
+  UNION ALL
+  SELECT dataset, 'c2', ord, id, coalesce(c2_name, id), coalesce(node_count, 0), node_ids
+  FROM (SELECT DISTINCT ON (dataset, ord) * FROM subcategories)),
+m AS (SELECT r.dataset, r.tier, r.ord, unnest(r.node_ids) AS member FROM r),
+e AS (SELECT m.dataset, m.tier, m.ord, count(*) AS existing FROM m
+      JOIN ids ON ids.dataset = m.dataset AND ids.id = m.member GROUP BY ALL)
+SELECT r.dataset, r.tier, r.ord, r.id, r.title, CAST(r.stated AS BIGINT) AS stated,
+       CAST(coalesce(len(r.node_ids), 0) AS BIGINT) AS listed, CAST(coalesce(e.existing, 0) AS BIGINT) AS existing
+FROM r LEFT JOIN e ON e.dataset = r.dataset AND e.tier = r.tier AND e.ord = r.ord
+"""
