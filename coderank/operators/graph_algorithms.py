@@ -11,6 +11,14 @@
 * :func:`close_pairs` - pairs of points closer than a radius, by a grid
   equi-join of each point's 3x3 neighbourhood instead of a nested-loop join.
 
+Graphs are routed by size. A codebase whose vertex and edge rows together stay
+within ``in_memory_limit`` is solved inside one task (Spark groups its rows by
+dataset; :func:`solve_graph` runs an iterative Tarjan pass and a topological
+longest-path pass over them), so the many small codebases cost one shuffle
+instead of one job per step of their depth. Larger codebases - and any that
+holds a large share of the corpus - go through the distributed loops. The set of
+large codebases is at most (total rows / limit) long.
+
 Every step is a join plus a partial aggregation keyed by (dataset, vertex); a
 hub vertex is handled by map-side aggregation and adaptive skew joins. The
 loop state is checkpointed to the session's checkpoint folder each step, in the
@@ -21,12 +29,118 @@ raise at their iteration cap rather than return a partial result.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coderank.session import checkpoint_root
 
 DEFAULT_MAX_STEPS = 10_000
+# Vertex plus edge rows of one codebase up to which it is solved inside one task.
+IN_MEMORY_LIMIT = 250_000
+SOLVED_SCHEMA = "dataset string, id string, component string, size long, layer long"
+
+
+def solve_graph(dataset: str, ids: list[str], sources: list[str], targets: list[str]) -> pd.DataFrame:
+    """Components and layers of one small graph, in memory.
+
+    Components come from an iterative Tarjan search; each is named by its
+    smallest id. Tarjan emits components sinks first, so walking them in reverse
+    emission order is a topological order of the condensation, in which each
+    component's layer is one more than the deepest component with an edge into
+    it (0 for a source). Self-loops and edges to unknown ids are ignored.
+    """
+    names = list(dict.fromkeys(ids))
+    index = {v: i for i, v in enumerate(names)}
+    n = len(names)
+    adj: list[list[int]] = [[] for _ in range(n)]
+    for s, t in zip(sources, targets):
+        a, b = index.get(s), index.get(t)
+        if a is not None and b is not None and a != b:
+            adj[a].append(b)
+    order, low, on_stack = [-1] * n, [0] * n, [False] * n
+    comp_of = [-1] * n
+    comps: list[list[int]] = []
+    stack: list[int] = []
+    counter = 0
+    for root in range(n):
+        if order[root] != -1:
+            continue
+        order[root] = low[root] = counter
+        counter += 1
+        stack.append(root)
+        on_stack[root] = True
+        work = [(root, 0)]
+        while work:
+            v, i = work[-1]
+            if i < len(adj[v]):
+                work[-1] = (v, i + 1)
+                w = adj[v][i]
+                if order[w] == -1:
+                    order[w] = low[w] = counter
+                    counter += 1
+                    stack.append(w)
+                    on_stack[w] = True
+                    work.append((w, 0))
+                elif on_stack[w]:
+                    low[v] = min(low[v], order[w])
+                continue
+            work.pop()
+            if work:
+                parent = work[-1][0]
+                low[parent] = min(low[parent], low[v])
+            if low[v] == order[v]:
+                members = []
+                while True:
+                    w = stack.pop()
+                    on_stack[w] = False
+                    comp_of[w] = len(comps)
+                    members.append(w)
+                    if w == v:
+                        break
+                comps.append(members)
+    layer = [0] * len(comps)
+    for c in range(len(comps) - 1, -1, -1):
+        for v in comps[c]:
+            for w in adj[v]:
+                d = comp_of[w]
+                if d != c and layer[d] < layer[c] + 1:
+                    layer[d] = layer[c] + 1
+    comp_name = [min(names[v] for v in members) for members in comps]
+    comp_size = [len(members) for members in comps]
+    return pd.DataFrame({
+        "dataset": [dataset] * n,
+        "id": names,
+        "component": [comp_name[comp_of[v]] for v in range(n)],
+        "size": [comp_size[comp_of[v]] for v in range(n)],
+        "layer": [layer[comp_of[v]] for v in range(n)],
+    })
+
+
+def _solve_group(key, vdf: pd.DataFrame, edf: pd.DataFrame) -> pd.DataFrame:
+    return solve_graph(key[0], vdf["id"].tolist(), edf["src"].tolist(), edf["dst"].tolist())
+
+
+def _split_by_size(v: DataFrame, e: DataFrame, limit: int):
+    """Small vertices and edges, large ones (None when no dataset exceeds ``limit`` rows).
+
+    Rows per dataset are counted with map-side partial counts, so a hot dataset
+    costs nothing extra. The list of large datasets is materialised once; it is
+    short (at most all rows / limit), so adaptive execution broadcasts it into
+    the semi and anti joins, and would otherwise split skewed partitions.
+    """
+    rows = (v.select("dataset").unionByName(e.select("dataset"))
+            .groupBy("dataset").agg(F.count(F.lit(1)).alias("_rows")))
+    large = rows.where(F.col("_rows") > limit).select("dataset").checkpoint(eager=True)
+    if large.limit(1).count() == 0:
+        return v, e, None, None
+    return (v.join(large, "dataset", "left_anti"), e.join(large, "dataset", "left_anti"),
+            v.join(large, "dataset", "left_semi"), e.join(large, "dataset", "left_semi"))
+
+
+def _solve_small(v: DataFrame, e: DataFrame) -> DataFrame:
+    return (v.groupBy("dataset").cogroup(e.groupBy("dataset"))
+            .applyInPandas(_solve_group, SOLVED_SCHEMA))
 
 
 class _Loop:
@@ -130,15 +244,25 @@ def _trim_to_fixpoint(active: DataFrame, e: DataFrame, max_steps: int):
     return trimmed, rest, rest_e
 
 
-def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
-                                  max_steps: int = DEFAULT_MAX_STEPS) -> DataFrame:
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_steps: int = DEFAULT_MAX_STEPS,
+                                  in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
     """(dataset, id, component, size): component is the smallest id (code-point order) of the SCC.
 
     ``vertices``: (dataset, id); ``edges``: (dataset, source, target). Self-loops
-    do not matter; every vertex gets a row.
+    and edges to ids outside ``vertices`` do not matter; every vertex gets a row.
+    Codebases within ``in_memory_limit`` rows are solved in one task each, the
+    rest by the distributed loops.
     """
     checkpoint_root(vertices.sparkSession)
-    active, e = _vertex_edges(vertices, edges)
+    v, e = _vertex_edges(vertices, edges)
+    v_small, e_small, v_large, e_large = _split_by_size(v, e, in_memory_limit)
+    small = _solve_small(v_small, e_small).select("dataset", "id", "component", "size")
+    if v_large is None:
+        return small
+    return small.unionByName(_distributed_components(v_large, e_large, max_steps))
+
+
+def _distributed_components(active: DataFrame, e: DataFrame, max_steps: int) -> DataFrame:
     active, e = _materialise(active), _materialise(e)
     found = []
     for _ in range(max_steps):
@@ -164,15 +288,29 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
 
 
 def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFrame | None = None,
-                      max_steps: int = DEFAULT_MAX_STEPS) -> DataFrame:
+                      max_steps: int = DEFAULT_MAX_STEPS, in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
     """(dataset, id, layer): longest path ending at the vertex's component from a source component.
 
-    Components come from :func:`strongly_connected_components` unless given;
-    members of a cycle share a layer and self-loops are ignored.
+    Members of a cycle share a layer and self-loops are ignored. Without given
+    ``components``, codebases within ``in_memory_limit`` rows are solved in one
+    task each and the rest by distributed component search and relaxation; with
+    them, every codebase is relaxed by the distributed loop.
     """
-    comps = components if components is not None else strongly_connected_components(vertices, edges, max_steps)
-    comps = _materialise(comps.select("dataset", "id", "component"))
-    _, e = _vertex_edges(vertices, edges)
+    checkpoint_root(vertices.sparkSession)
+    if components is not None:
+        _, e = _vertex_edges(vertices, edges)
+        return _distributed_layers(components, e, max_steps)
+    v, e = _vertex_edges(vertices, edges)
+    v_small, e_small, v_large, e_large = _split_by_size(v, e, in_memory_limit)
+    small = _solve_small(v_small, e_small).select("dataset", "id", "layer")
+    if v_large is None:
+        return small
+    large_comps = _distributed_components(v_large, e_large, max_steps)
+    return small.unionByName(_distributed_layers(large_comps, e_large, max_steps))
+
+
+def _distributed_layers(components: DataFrame, e: DataFrame, max_steps: int) -> DataFrame:
+    comps = _materialise(components.select("dataset", "id", "component"))
     cs = comps.select("dataset", F.col("id").alias("src"), F.col("component").alias("c_src"))
     cd = comps.select("dataset", F.col("id").alias("dst"), F.col("component").alias("c_dst"))
     ce = (e.join(cs, ["dataset", "src"]).join(cd, ["dataset", "dst"])
