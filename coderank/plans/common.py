@@ -31,13 +31,15 @@ def scored_symbols(spark: SparkSession, tables_dir: str, extra: list[str] = (),
     """One row per graph_nodes record with the twelve features, ten norms and both scores.
 
     Only ``code`` travels to the Python parser; copies are removed after the
-    features, on narrow rows.
+    features, on narrow rows. The features are checkpointed once: the per-dataset
+    statistics and the rows they are joined back to both read them, so each
+    record is parsed exactly once.
     """
     cols = ["id", "label", "code"] + [c for c in extra if c not in ("id", "label", "code")]
     nodes = node_rows(spark, tables_dir, cols)
     if snippet:
         nodes = nodes.withColumn("code_snippet", code_snippet("code"))
-    feats = symbol_features(nodes, keep_code="code" in extra, keep_status=keep_status)
+    feats = symbol_features(nodes, keep_code="code" in extra, keep_status=keep_status).checkpoint(eager=True)
     return heuristic_scores(min_max(feats), rules)
 
 
