@@ -171,8 +171,12 @@ def build_code_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
     all_e = edges(spark, tables_dir).checkpoint(eager=True)
     ev = g.export_vertices(verts, overlay(spark, tables_dir))
     ee = g.export_edges(all_e)
-    ev.write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(out_dir, "vertices"))
-    ee.write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(out_dir, "edges"))
+    # Range-partitioned on (dataset, id): a small codebase lands in one task and
+    # one file, a large one spreads over several tasks instead of one.
+    ev.repartitionByRange("dataset", "id").write.mode("overwrite").partitionBy("dataset") \
+        .parquet(os.path.join(out_dir, "vertices"))
+    ee.repartitionByRange("dataset", "id").write.mode("overwrite").partitionBy("dataset") \
+        .parquet(os.path.join(out_dir, "edges"))
     summary = g.graph_summary(verts, all_e)
     summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
     for row in spark.read.parquet(os.path.join(out_dir, "summary")).orderBy("dataset").limit(20).collect():

@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
-# skew-join splitting, partition coalescing), UTC timestamps and Arrow batches
-# for the one Python step.
+# skew-join splitting, partition coalescing), UTC timestamps, Arrow batches
+# for the one Python step and a disk-backed streaming state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Streaming state (latest row per symbol, counts per output id) on disk-backed
+    # RocksDB instead of executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

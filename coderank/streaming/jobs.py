@@ -1,16 +1,18 @@
 """Structured Streaming jobs: incremental features, latest-record upsert, output reconciliation.
 
 Each job runs its stream until everything available has been read
-(``availableNow``) and returns the resulting table. Checkpoints and tables live in
-``state_dir`` - by default a new folder under the session's checkpoint root; pass
-the same folder again to resume a stopped stream.
+(``availableNow``) and returns the resulting table. Checkpoints, state and tables
+live in ``state_dir`` - by default a new folder under the session's checkpoint
+root; pass the same folder again to resume a stopped stream. Keyed jobs keep
+their current values in the stream's state store (RocksDB when the session sets
+it, as the recommended settings do) and write only changed keys per batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coderank.functions.text import text_features
@@ -18,7 +20,7 @@ from coderank.operators import reconcile as rc
 from coderank.operators.syntax import SYNTAX_SCHEMA, syntax_struct
 from coderank.session import run_folder
 from coderank.sources.tables import RUN_OUTPUTS, records
-from coderank.streaming.tables import VersionedTable, stream_table
+from coderank.streaming.tables import ChangeLog, stream_table
 
 FEATURE_COLUMNS = ["dataset", "ord", "parse_status", "loc", "complexity", "num_funcs", "num_params", "num_calls",
                    "num_returns", "num_assigns", "num_imports", "doc_len", "keyword_matches", "one_liner",
@@ -44,6 +46,9 @@ def streaming_symbol_features(spark: SparkSession, tables_dir: str, state_dir: s
     """
     state_dir = state_dir or run_folder(spark, "stream_features")
     nodes = stream_table(spark, tables_dir, "graph_nodes", max_files_per_trigger).select("dataset", "ord", "code")
+    # A micro-batch may be a single file; parsing costs far more than moving the
+    # text, so each batch is spread over all cores before the parser.
+    nodes = nodes.repartition(spark.sparkContext.defaultParallelism)
     feats = nodes.select("dataset", "ord", syntax_struct(F.coalesce(F.col("code"), F.lit(""))).alias("_m"),
                          *[c.alias(n) for n, c in text_features(F.col("code")).items()])
     feats = feats.select("dataset", "ord", *[F.col("_m")[f.name].alias(f.name) for f in SYNTAX_SCHEMA.fields],
@@ -65,50 +70,36 @@ def latest_symbol_upsert(spark: SparkSession, tables_dir: str, state_dir: str |
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A current table holding the latest export of every (dataset, id), merged batch by batch.
 
-    Each micro-batch keeps its newest row per key and upserts it into the current
-    table: a key's row is replaced only by a row with a later (extracted_at, ord),
-    so late records never win and exact copies change nothing.
+    A streaming aggregation keeps, per key, the row with the greatest
+    (extracted_at, ord) in its state store; each micro-batch upserts only the
+    keys it touched. A late record never beats the stored row and exact copies
+    change nothing.
     """
     state_dir = state_dir or run_folder(spark, "stream_upsert")
-    table = VersionedTable(spark, os.path.join(state_dir, "current"), UPSERT_SCHEMA)
-
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return _latest_per_key(current.unionByName(batch.select(*UPSERT_COLUMNS)))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_latest_per_key(batch.where(F.col("id").isNotNull()).select(*UPSERT_COLUMNS)),
-                    batch_id, combine)
-
+    log = ChangeLog(spark, os.path.join(state_dir, "current"), UPSERT_SCHEMA, ["dataset", "id"])
     nodes = stream_table(spark, tables_dir, "graph_nodes", max_files_per_trigger).select(*UPSERT_COLUMNS)
-    _run(nodes.writeStream.foreachBatch(upsert), os.path.join(state_dir, "checkpoint"))
-    return table.read().select(*UPSERT_COLUMNS)
+    latest = _latest_per_key(nodes.where(F.col("id").isNotNull()))
+    _run(latest.writeStream.outputMode("update").foreachBatch(log.write), os.path.join(state_dir, "checkpoint"))
+    return log.current().select(*UPSERT_COLUMNS)
 
 
 def streaming_output_reconcile(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Reconciliation counts of ranking outputs, maintained as output ids stream in.
 
-    The stream keeps one row per (dataset, output, id) with its row count,
-    merged batch by batch; the counts are then reconciled with the static input
-    ids exactly as the batch verification does.
+    The stream's state keeps one row count per (dataset, output, id); each
+    micro-batch writes the counts it changed. The current counts are then
+    reconciled with the static input ids exactly as the batch verification does.
     """
     state_dir = state_dir or run_folder(spark, "stream_reconcile")
-    table = VersionedTable(spark, os.path.join(state_dir, "id_counts"), ID_COUNT_SCHEMA)
     keys = ["dataset", "output", "id"]
-
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.unionByName(batch)
-        return both.groupBy(*keys).agg(F.sum("rows").alias("rows"))
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-        table.merge(counts, batch_id, combine)
-
+    log = ChangeLog(spark, os.path.join(state_dir, "id_counts"), ID_COUNT_SCHEMA, keys)
     outputs = stream_table(spark, tables_dir, "run_outputs", max_files_per_trigger)
     # Copies of one output row (same dataset, output, ord) count once.
     outputs = outputs.dropDuplicates(["dataset", "output", "ord"]).select(*keys)
-    _run(outputs.writeStream.foreachBatch(count_batch), os.path.join(state_dir, "checkpoint"))
-    id_counts = table.read()
+    counts = outputs.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    _run(counts.writeStream.outputMode("update").foreachBatch(log.write), os.path.join(state_dir, "checkpoint"))
+    id_counts = log.current()
     inputs = records(spark, tables_dir, "graph_nodes", ["id"])
     result = rc.reconcile_outputs(inputs, id_counts, RUN_OUTPUTS, weight="rows")
     return result.select("dataset", "output", "input_rows", "output_rows", "missing_ids", "extra_ids",

@@ -1,21 +1,23 @@
-"""Stream sources over the exported tables, and a versioned table that micro-batches merge into.
+"""Stream sources over the exported tables, and the change log that keyed streams write.
 
 A table can be stored as one Parquet file ``<name>.parquet`` beside the others,
 or as a folder of that name holding part files (new files arriving over time).
 Either way :func:`stream_table` reads it as a file stream with its explicit schema.
 
-:class:`VersionedTable` gives ``foreachBatch`` sinks exactly-once merges without a
-transactional table format: batch ``n`` reads the newest complete version before
-``n`` and writes version ``n``. A batch that is replayed after a failure rewrites
-the same version from the same input, so replays change nothing.
+:class:`ChangeLog` is the sink of a streaming aggregation in update mode: the
+state store keeps the current value of every key, and each micro-batch writes
+only the keys it changed, into its own ``batch=<id>`` folder. A batch replayed
+after a failure overwrites its folder with the same rows, so replays change
+nothing; a folder without its success marker is ignored. The current table is
+each key's row from its latest batch, so a micro-batch costs what it changes,
+not the size of the table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coderank.sources.tables import SCHEMAS, table_path
 
@@ -49,29 +51,25 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
 
 
-class VersionedTable:
-    """A Parquet table kept as numbered versions ``v=<batch id>`` under ``root``."""
+class ChangeLog:
+    """Rows emitted per micro-batch under ``root/batch=<id>``; the newest per key is current."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
+        self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
-    def _complete_versions(self) -> list[int]:
-        out = []
-        for child in list_children(self.spark, self.root):
-            if child.startswith("v=") and "_SUCCESS" in list_children(self.spark, f"{self.root}/{child}"):
-                out.append(int(child[2:]))
-        return sorted(out)
+    def _complete_batches(self) -> list[str]:
+        return [f"{self.root}/{child}" for child in list_children(self.spark, self.root)
+                if child.startswith("batch=") and "_SUCCESS" in list_children(self.spark, f"{self.root}/{child}")]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` when given); empty if none."""
-        versions = [v for v in self._complete_versions() if before is None or v < before]
-        if not versions:
+    def current(self) -> DataFrame:
+        """Each key's row from the latest complete batch that wrote it (partial aggregation by key)."""
+        paths = self._complete_batches()
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
-
-    def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              partition_by: list[str] = ("dataset",)) -> None:
-        """Writes version ``batch_id`` = ``combine(previous version, batch)``."""
-        merged = combine(self.read(before=batch_id), batch)
-        (merged.write.mode("overwrite").partitionBy(*partition_by)
-         .parquet(f"{self.root}/v={batch_id}"))
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.root).parquet(*paths)
+        cols = [c for c in rows.columns if c != "batch"]
+        latest = F.max_by(F.struct(*cols), F.col("batch"))
+        return rows.groupBy(*self.keys).agg(latest.alias("_r")).select("_r.*")
