@@ -191,7 +191,7 @@ def build_code_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return v_rows.unionByName(e_rows)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+# Equivalent SQL (DuckDB, tables as views under their names) stating what the jobs above return.
 GRAPH_VERTICES_SQL = """
 SELECT dataset, 'node' AS tier, ord, id, label FROM (SELECT DISTINCT ON (dataset, ord) * FROM graph_nodes)
 UNION ALL SELECT dataset, 'c1', ord, id, c1_category FROM (SELECT DISTINCT ON (dataset, ord) * FROM categories)
