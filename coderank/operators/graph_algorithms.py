@@ -29,7 +29,10 @@ raise at their iteration cap rather than return a partial result.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -138,6 +141,10 @@ def _split_by_size(v: DataFrame, e: DataFrame, limit: int):
             v.join(large, "dataset", "left_semi"), e.join(large, "dataset", "left_semi"))
 
 
+# Executors receive the solver by value, so they need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _solve_small(v: DataFrame, e: DataFrame) -> DataFrame:
     return (v.groupBy("dataset").cogroup(e.groupBy("dataset"))
             .applyInPandas(_solve_group, SOLVED_SCHEMA))

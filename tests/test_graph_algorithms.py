@@ -151,3 +151,13 @@ def test_close_pairs_real_layout(spark, small_dir):
     want = _pairs_brute_force(rows, 60.0)
     got = {(r.dataset, r.ord_a, r.ord_b) for r in ga.close_pairs(pts, 60.0).collect()}
     assert got == set(want)
+
+
+def test_executor_code_ships_by_value():
+    # Executors run the graph solver and the parser without an installed copy of the package.
+    from pyspark import cloudpickle
+
+    from coderank.operators import syntax
+
+    shipped = cloudpickle.list_registry_pickle_by_value()
+    assert {ga.__name__, syntax.__name__} <= set(shipped)
