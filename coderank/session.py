@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     # RocksDB instead of executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoint files of loop steps and intermediate tables are removed by Spark
+    # once nothing refers to them, so long sessions do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
