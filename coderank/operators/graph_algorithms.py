@@ -224,26 +224,37 @@ def _backward_reach(colours: DataFrame, e: DataFrame, max_steps: int) -> DataFra
 def _trim_to_fixpoint(active: DataFrame, e: DataFrame, max_steps: int):
     """Repeatedly removes vertices without an incoming or an outgoing edge among the rest.
 
-    Such vertices lie on no cycle, so each is its own component. Returns the
-    removed vertices and the remaining graph.
+    Such vertices lie on no cycle, so each is its own component. Every vertex
+    carries its live in- and out-degree; a step removes the vertices whose degree
+    reached 0 and subtracts only their edges from the neighbours' degrees, so
+    each edge is read by one step's join instead of by every step. The removed
+    frontier is small in later steps, where adaptive execution broadcasts it.
+    Returns the removed vertices and the remaining graph.
     """
+    keys = ["dataset", "id"]
+    e = _materialise(e.join(active.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
+                     .join(active.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi"))
+    outs = e.groupBy("dataset", F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out"))
+    ins = e.groupBy("dataset", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_in"))
+    out_deg, in_deg = F.coalesce(F.col("_out"), F.lit(0)), F.coalesce(F.col("_in"), F.lit(0))
+    state = active.join(outs, keys, "left").join(ins, keys, "left").select(
+        *keys, out_deg.alias("out_deg"), in_deg.alias("in_deg"), F.lit(True).alias("alive"),
+        ((out_deg == 0) | (in_deg == 0)).alias("drop"))
     loop = _Loop(max_steps, "trimming")
-    state = active.withColumn("alive", F.lit(True))
-    state, _ = loop.settle(state, F.lit(False))
-    while True:
-        alive = state.where("alive").select("dataset", "id")
-        live_e = (e.join(alive.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
-                  .join(alive.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi"))
-        outs = live_e.select("dataset", F.col("src").alias("id")).distinct().withColumn("_out", F.lit(True))
-        ins = live_e.select("dataset", F.col("dst").alias("id")).distinct().withColumn("_in", F.lit(True))
-        nxt = (state.join(outs, ["dataset", "id"], "left").join(ins, ["dataset", "id"], "left")
-               .select("dataset", "id", (F.col("alive") & F.col("_out").isNotNull() & F.col("_in").isNotNull())
-                       .alias("alive"), F.col("alive").alias("_was")))
-        state, n = loop.settle(nxt, F.col("_was") & ~F.col("alive"))
-        state = state.drop("_was")
-        if n == 0:
-            break
-    state = _materialise(state)
+    state, n = loop.settle(state, F.col("drop"))
+    while n:
+        gone = state.where("drop").select("dataset", "id")
+        less_in = (e.join(gone.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
+                   .groupBy("dataset", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_less_in")))
+        less_out = (e.join(gone.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi")
+                    .groupBy("dataset", F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_less_out")))
+        out_deg = F.col("out_deg") - F.coalesce(F.col("_less_out"), F.lit(0))
+        in_deg = F.col("in_deg") - F.coalesce(F.col("_less_in"), F.lit(0))
+        alive = F.col("alive") & ~F.col("drop")
+        nxt = state.join(less_in, keys, "left").join(less_out, keys, "left").select(
+            *keys, out_deg.alias("out_deg"), in_deg.alias("in_deg"), alive.alias("alive"),
+            (alive & ((out_deg == 0) | (in_deg == 0))).alias("drop"))
+        state, n = loop.settle(nxt, F.col("drop"))
     trimmed = state.where(~F.col("alive")).select("dataset", "id", F.col("id").alias("component"))
     rest = state.where("alive").select("dataset", "id")
     rest_e = _materialise(e.join(rest.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
