@@ -54,6 +54,41 @@ def rank_by_importance(scores: DataFrame, score: str = "importance", name: str =
     return rank_within(scores, ["dataset"], [F.col(score).desc_nulls_last(), F.col("ord").asc()], name=name)
 
 
+def top_within(df: DataFrame, k: int, score: str = "importance", descending: bool = True,
+               tiebreak: list | None = None, name: str = "position") -> DataFrame:
+    """The first ``k`` rows of each dataset by ``score`` then ``tiebreak``, numbered 1..k.
+
+    Only rows that can place are ranked: rows are counted per (dataset, score
+    value), the leading values with fewer than ``k`` rows before them are kept,
+    and only rows carrying those values are range-ranked. Meant for rounded
+    scores, whose distinct values per dataset are few (at most 10,001 for four
+    decimals), so the per-dataset window runs over a bounded table. ``tiebreak``
+    defaults to ``ord`` ascending and must make the order total.
+    """
+    order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_first()
+    tiebreak = tiebreak if tiebreak is not None else [F.col("ord").asc()]
+    dist = df.groupBy("dataset", score).agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy("dataset").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    leading = (dist.withColumn("_before", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
+               .where(F.col("_before") < k).select("dataset", score))
+    candidates = df.join(leading, on=[df["dataset"] == leading["dataset"], df[score].eqNullSafe(leading[score])],
+                         how="left_semi")
+    ranked = rank_within(candidates, ["dataset"], [order] + list(tiebreak), name=name)
+    return ranked.where(F.col(name) <= k)
+
+
+def value_extremes(scored: DataFrame, k: int = 50, score: str = "importance") -> DataFrame:
+    """The ``k`` highest (side ``high``) and ``k`` lowest (side ``low``) rows per dataset.
+
+    High follows the ranking order (score descending, then ``ord``); low is that
+    order reversed, so ``position`` counts from the bottom. A dataset with fewer
+    than 2k rows appears on both sides. Nothing outside the two bands is sorted.
+    """
+    high = top_within(scored, k, score, True, [F.col("ord").asc()]).withColumn("side", F.lit("high"))
+    low = top_within(scored, k, score, False, [F.col("ord").desc()]).withColumn("side", F.lit("low"))
+    return high.unionByName(low)
+
+
 def group_sizes(df: DataFrame, by: list[str] = ("dataset",), name: str = "n") -> DataFrame:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
 
