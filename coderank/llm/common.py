@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from coderank.session import checkpoint_root
 
 
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in _LOWER)
+
+
+def words_of(text: bytes | None) -> list[bytes]:
+    """Runs of ASCII letters (in lower case), digits and non-ASCII characters; a null text has none."""
+    return (text or b"").translate(SPACED).split()
+
+
 def read_columns(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a table; whatever else the table carries is not read."""
     return spark.read.parquet(f"{tables_dir}/{table}.parquet").select(*columns)

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coderank.llm.common import read_columns
+from coderank.llm.common import SPACED, read_columns, words_of
 
 #: Words of an item that must occur in a row; a shorter item must occur as a whole.
 WINDOW_WORDS = 10
@@ -29,13 +29,6 @@ MAX_COVERAGE = 0.5
 AUTOMATON_BYTES = 32_000_000
 
 _WORD = re.compile(b"[^ ]+")
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in _LOWER)
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    """Runs of ASCII letters (in lower case), digits and non-ASCII characters; a null text has none."""
-    return (text or b"").translate(_SPACED).split()
 
 
 class Passages:
@@ -207,7 +200,7 @@ def without_passages(text: bytes, passages: Passages, max_coverage: float = MAX_
     if hit.sum() > max_coverage * len(words):
         return False
     while hit.any():
-        places = [match.span() for match in _WORD.finditer(text.translate(_SPACED))]
+        places = [match.span() for match in _WORD.finditer(text.translate(SPACED))]
         edges = np.flatnonzero(np.diff(np.r_[False, hit, False])).reshape(-1, 2)
         cuts = [0, *(at for first, end in edges for at in (places[first][0], places[end - 1][1])), len(text)]
         text = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
