@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Iterable
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ MAX_TOKENS = 1024
 
 #: Texts whose new words are merged together, and words whose counts a worker remembers.
 BATCH_TEXTS = 128
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 #: The split pattern of byte-level BPE; white space is Unicode's.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -108,6 +109,12 @@ class TokenCounter:
         return left
 
 
+@lru_cache(maxsize=1)
+def token_counter(description: str) -> TokenCounter:
+    """One for all tasks of a worker, so that words counted in one task serve the next."""
+    return TokenCounter(description)
+
+
 def _every_other(joins: np.ndarray) -> np.ndarray:
     """Of pairs that overlap, as in a run of one symbol, only the first, third and so on are joined."""
     place = np.arange(len(joins))
@@ -125,7 +132,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(shared.value)
+        counter = token_counter(shared.value)
         for texts in batches:
             parts = (counter.count(texts[i:i + BATCH_TEXTS]) for i in range(0, len(texts), BATCH_TEXTS))
             yield pd.Series([n for part in parts for n in part], dtype="int64")
