@@ -11,8 +11,11 @@ import os
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,36 +29,67 @@ END_OF_DOCUMENT = 1
 
 #: Remainders that a task keeps to choose from, and words whose token ids it remembers.
 POOL_DOCUMENTS = 2_000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 BATCH_TEXTS = 128
 
+#: What the tokenizer takes for one word: a clitic, a run of letters, a digit or a run of other characters.
+PIECE_OF_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit numbers, put together from remembered words.
 
-    It serves tokenizers that drop white space, for which a text's ids are those of its words in a row.
+    It serves tokenizers that drop white space and never merge across what ``PIECE_OF_WORD`` parts. The ids of a text
+    are then those of its pieces in a row, and each distinct piece goes through the tokenizer once.
     """
 
     def __init__(self, description: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = [*special, *map(chr, range(0x1C, 0x20))]
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text, without special tokens added; a null text has none."""
-        words = [(text or "").split(" ") for text in texts]
-        new = list({word for text in words for word in text if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        encoded = [b"".join(map(self.known.__getitem__, text)) for text in words]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        """The ids of each text, without special tokens added; a null text has none.
+
+        Texts that hold a special token, or separators that only Python takes for white space, are encoded whole.
+        """
+        texts = [text or "" for text in texts]
+        words = [None if any(mark in text for mark in self.whole) else text.split() for text in texts]
+        self._learn(list({word for text in words if text for word in text if word not in self.words}))
+        encoded = [self._ids(text)[0] if own is None else b"".join(map(self.words.__getitem__, own))
+                   for text, own in zip(texts, words)]
+        for known in (self.words, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
         return encoded
 
+    def _learn(self, words: list[str]) -> None:
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+        parted = [PIECE_OF_WORD.findall(word) for word in normal]
+        new = list({piece for word in parted for piece in word if piece not in self.pieces})
+        if new:
+            ids, owner = self._ids(" ".join(new))
+            ends = 4 * np.cumsum(np.bincount(owner, minlength=len(new)))
+            self.pieces.update((piece, ids[start:end]) for piece, start, end in zip(new, [0, *ends.tolist()], ends.tolist()))
+        self.words.update((word, b"".join(map(self.pieces.__getitem__, own))) for word, own in zip(words, parted))
+
+    def _ids(self, text: str) -> tuple[bytes, list[int]]:
+        """The ids of a text, and for each of them the number of the piece that it is part of."""
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4").tobytes(), found.word_ids
+
+
+@lru_cache(maxsize=1)
+def word_ids(description: str) -> WordIds:
+    """One for all tasks of a worker, so that words learnt in one task serve the next."""
+    return WordIds(description)
+
 
 def closest_filling(lengths: dict[int, int], capacity: int) -> dict[int, int]:
     """How many pieces of each length to take so that their sum comes closest to ``capacity`` from below.
@@ -162,7 +196,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     end = end_id.to_bytes(4, "little")
 
     def packed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(shared.value)
+        words = word_ids(shared.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         for frame in frames:
             for at in range(0, len(frame), BATCH_TEXTS):
