@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coderank.llm.common import fold, read_columns, words_of
 
 #: Labelled documents that centroids are fitted on, in all languages together. More are sampled down to about this.
-FIT_DOCUMENTS = 8_000
+FIT_DOCUMENTS = 4_000
 CENTROIDS = 4
 ROUNDS = 12
 

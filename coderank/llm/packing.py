@@ -1,7 +1,8 @@
 """Packing of tokenised documents into training sequences, by minimum bin slack.
 
-Full windows are cut from long documents first. What remains of each document waits in a pool; a subset-sum
-search over the pool's lengths, held as a bit set, finds the lengths that come closest to the capacity.
+Full windows are cut from long documents first. What remains of each document waits in a pool. The longest
+remainder opens a sequence, and a subset-sum search over the pool's lengths, held as a bit set, finds those that come
+closest to filling the rest.
 Only where the pool has no exact filling is a further document cut.
 """
 
@@ -140,8 +141,10 @@ class Packer:
     def settle(self, left: int = 0) -> Iterator[tuple]:
         """Fill sequences until only ``left`` remainders wait; the last ones are cut at powers of two."""
         while self.waiting > left:
-            taken = closest_filling({n: len(held) for n, held in self.pool.items()}, self.capacity)
-            pieces = [self._take(length) for length, count in taken.items() for _ in range(count)]
+            pieces = [self._take(max(self.pool))]
+            room = self.capacity - len(pieces[0][3]) // 4
+            taken = closest_filling({n: len(held) for n, held in self.pool.items() if n <= room}, room)
+            pieces += [self._take(length) for length, count in taken.items() for _ in range(count)]
             room = self.capacity - sum(len(piece[3]) for piece in pieces) // 4
             if room and self.waiting:
                 doc_id, start, tokens, ids = self._take(max(self.pool))
