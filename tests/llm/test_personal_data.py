@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -51,3 +52,12 @@ def test_words_that_only_stand_by_one_address_are_marked(spark):
 
 def test_no_documents(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_counts_and_listed_spans_of_a_table(spark, small_dir):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()}
+    for row in personal_data.document_personal_data(spark, small_dir).collect():
+        spans = plain_spans(texts[row["doc_id"]])
+        assert [row[f"n_{kind}"] for kind in personal_data.KINDS] == [sum(s.startswith(kind) for s in spans) for kind in personal_data.KINDS]
+        assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [s for s in row["spans"].split(",") if s and not s.startswith("word:")] == spans
