@@ -9,6 +9,7 @@ Only where the pool has no exact filling is a further document cut.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
@@ -28,57 +29,50 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-#: Remainders that a task keeps to choose from, and words whose token ids it remembers.
+#: Remainders that a task keeps to choose from, and pieces of text whose token ids it remembers.
 POOL_DOCUMENTS = 2_000
 REMEMBERED = 1_000_000
 BATCH_TEXTS = 128
 
 #: What the tokenizer takes for one word: a clitic, a run of letters, a digit or a run of other characters.
-PIECE_OF_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class WordIds:
-    """Token ids of texts as little-endian 32-bit numbers, put together from remembered words.
+class PieceIds:
+    """Token ids of texts as little-endian 32-bit numbers, put together from remembered pieces.
 
-    It serves tokenizers that drop white space and never merge across what ``PIECE_OF_WORD`` parts. The ids of a text
-    are then those of its pieces in a row, and each distinct piece goes through the tokenizer once.
+    It serves tokenizers that lower the case, drop white space and never merge across what ``PIECE`` parts. The ids of
+    a text are then those of its pieces in a row, and each distinct piece goes through the tokenizer once.
     """
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = [*special, *map(chr, range(0x1C, 0x20))]
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text, without special tokens added; a null text has none.
-
-        Texts that hold a special token, or separators that only Python takes for white space, are encoded whole.
-        """
+        """The ids of each text, without special tokens added; a null text has none."""
         texts = [text or "" for text in texts]
-        words = [None if any(mark in text for mark in self.whole) else text.split() for text in texts]
-        self._learn(list({word for text in words if text for word in text if word not in self.words}))
-        encoded = [self._ids(text)[0] if own is None else b"".join(map(self.words.__getitem__, own))
-                   for text, own in zip(texts, words)]
-        for known in (self.words, self.pieces):
-            if len(known) > REMEMBERED:
-                known.clear()
-        return encoded
-
-    def _learn(self, words: list[str]) -> None:
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-        parted = [PIECE_OF_WORD.findall(word) for word in normal]
-        new = list({piece for word in parted for piece in word if piece not in self.pieces})
+        parted = [None if any(mark in text for mark in self.special) else PIECE.findall(self._normal(text)) for text in texts]
+        new = list(set().union(*filter(None, parted)).difference(self.known))
         if new:
             ids, owner = self._ids(" ".join(new))
-            ends = 4 * np.cumsum(np.bincount(owner, minlength=len(new)))
-            self.pieces.update((piece, ids[start:end]) for piece, start, end in zip(new, [0, *ends.tolist()], ends.tolist()))
-        self.words.update((word, b"".join(map(self.pieces.__getitem__, own))) for word, own in zip(words, parted))
+            ends = (4 * np.cumsum(np.bincount(owner, minlength=len(new)))).tolist()
+            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        encoded = [self._ids(text)[0] if own is None else b"".join(map(self.known.__getitem__, own)) for text, own in zip(texts, parted)]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return encoded
+
+    def _normal(self, text: str) -> str:
+        """The text as the tokenizer normalises it. Python lowers a final sigma in its own way, so such texts are left to it."""
+        if text.isascii():
+            return text.lower()
+        return self.tokenizer.normalizer.normalize_str(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
 
     def _ids(self, text: str) -> tuple[bytes, list[int]]:
         """The ids of a text, and for each of them the number of the piece that it is part of."""
@@ -87,9 +81,9 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def word_ids(description: str) -> WordIds:
-    """One for all tasks of a worker, so that words learnt in one task serve the next."""
-    return WordIds(description)
+def piece_ids(description: str) -> PieceIds:
+    """One for all tasks of a worker, so that pieces learnt in one task serve the next."""
+    return PieceIds(description)
 
 
 def closest_filling(lengths: dict[int, int], capacity: int) -> dict[int, int]:
@@ -199,21 +193,21 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     end = end_id.to_bytes(4, "little")
 
     def packed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(shared.value)
+        pieces = piece_ids(shared.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         for frame in frames:
             for at in range(0, len(frame), BATCH_TEXTS):
                 part = frame.iloc[at:at + BATCH_TEXTS]
-                ids = words.encode(part["text"])
+                ids = pieces.encode(part["text"])
                 yield rows([p for doc_id, own in zip(part["doc_id"], ids) for p in packer.add(doc_id, own + end)])
         yield rows(list(packer.settle()))
 
-    names = [field.split(" ")[0] for field in PIECE.split(", ")]
+    names = [field.split(" ")[0] for field in COLUMNS.split(", ")]
 
     def rows(pieces: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(pieces, columns=names)
 
-    return docs.select("doc_id", "text").mapInPandas(packed, PIECE)
+    return docs.select("doc_id", "text").mapInPandas(packed, COLUMNS)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
