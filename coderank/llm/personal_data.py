@@ -84,12 +84,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.concat_ws(" ", F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1))
 
     found = docs.select("doc_id", F.md5(text.cast("binary")).alias("text_key"), text.alias("text"), base.alias("base"))
-    found = stored(found.select("doc_id", "text_key", "base", F.transform("base", lambda s: F.struct(s["value"].alias("value"), near(s).alias("near"))).alias("places")))
+    found = stored(found.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, F.col("text")).alias("text"),
+                                F.transform("base", lambda s: F.struct(s["value"].alias("value"), near(s).alias("near"))).alias("places")))
     places = found.select(F.explode("places").alias("place"), "text_key").select("place.value", "place.near", "text_key")
     words = revealing_words(places, docs)
     by_text = places.select("text_key", "value").distinct().join(words, "value").groupBy("text_key").agg(F.collect_set("word").alias("words"))
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array("words"), "|"), F.lit(r")(?!\p{L})"))
-    marked = docs.select(text.alias("text"), F.md5(text.cast("binary")).alias("text_key")).join(by_text, "text_key")
+    marked = found.where("text is not null").select("text_key", "text").join(by_text, "text_key")
     marked = marked.select("text_key", form.alias("form"), "text").select(
         "text_key", matches(F.col("text"), F.col("form"), lambda _: F.lit(True), "word").alias("revealing")).dropDuplicates(["text_key"])
     apart = F.filter(F.coalesce("revealing", F.array()), lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
@@ -99,20 +100,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def revealing_words(places: DataFrame, docs: DataFrame) -> DataFrame:
     """``(value, word)``: the words that reveal an entity. ``places`` holds each entity's value and what stands near it.
 
-    Probabilities are shares of the different lines of all documents, so copied text counts once.
+    Probabilities are shares of all lines. Places with the same text around them count once towards ``LEAST_PLACES``.
     """
-    places = places.select("value", F.lower("near").alias("near")).distinct()
-    entities = places.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= LEAST_PLACES)
-    together = places.join(entities, "value").select("value", "n_value", F.explode(F.array_distinct(F.split("near", _WORD_BREAK))).alias("word"))
-    together = together.where("word != ''").groupBy("value", "n_value", "word").agg(F.count(F.lit(1)).alias("n_both"))
-    together = stored(together.where(F.col("n_both") >= LEAST_PLACES))
+    places = places.select("value", F.lower("near").alias("near")).groupBy("value", "near").agg(F.count(F.lit(1)).alias("n"))
+    entities = places.groupBy("value").agg(F.sum("n").alias("n_value"), F.count(F.lit(1)).alias("places")).where(F.col("places") >= LEAST_PLACES)
+    together = places.join(entities, "value").select("value", "n_value", "n", F.explode(F.array_distinct(F.split("near", _WORD_BREAK))).alias("word"))
+    together = together.where("word != ''").groupBy("value", "n_value", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("places"))
+    together = stored(together.where(F.col("places") >= LEAST_PLACES).drop("places"))
     lines = docs.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    lines = lines.select(F.xxhash64("line").alias("line_key"), F.explode(F.split("line", _WORD_BREAK)).alias("word"))
-    alone = lines.join(together.select("word").distinct(), "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    total = docs.select(F.explode(F.split("text", "\n")).alias("line")).agg(F.approx_count_distinct("line")).first()[0]
-    both = F.log2(F.col("n_both") * float(total) / F.col("n_word") / F.col("n_value"))
-    revealed = both >= REVEALED * F.log2(F.lit(float(total)) / F.col("n_value"))
-    return together.join(alone, "word").where(revealed).select("value", "word")
+    alone = lines.select(F.explode(F.array_distinct(F.split("line", _WORD_BREAK))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    total = float(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1)
+    both = F.log2(F.col("n_both") * total / F.col("n_word") / F.col("n_value"))
+    return together.join(alone, "word").where(both >= REVEALED * F.log2(F.lit(total) / F.col("n_value"))).select("value", "word")
 
 
 def sanitised(text: Column, spans: Column) -> Column:
