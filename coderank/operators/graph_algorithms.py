@@ -11,163 +11,27 @@
 * :func:`close_pairs` - pairs of points closer than a radius, by a grid
   equi-join of each point's 3x3 neighbourhood instead of a nested-loop join.
 
-Graphs are routed by size. A codebase whose vertex and edge rows together stay
-within ``in_memory_limit`` is solved inside one task (Spark groups its rows by
-dataset; :func:`solve_graph` runs an iterative Tarjan pass and a topological
-longest-path pass over them), so the many small codebases cost one shuffle
-instead of one job per step of their depth. Larger codebases - and any that
-holds a large share of the corpus - go through the distributed loops. The set of
-large codebases is at most (total rows / limit) long.
-
 Every step is a join plus a partial aggregation keyed by (dataset, vertex); a
 hub vertex is handled by map-side aggregation and adaptive skew joins. The
 loop state is checkpointed to the session's checkpoint folder each step, in the
 same job that counts the changed rows, so lineage stays short and a lost
-executor recomputes one step at most. Loops
-raise at their iteration cap rather than return a partial result.
+executor recomputes one step at most. Every codebase, whatever its size, takes the
+same route, and a loop ends when nothing changes any more.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coderank.session import checkpoint_root
 
-DEFAULT_MAX_STEPS = 10_000
-# Vertex plus edge rows of one codebase up to which it is solved inside one task.
-IN_MEMORY_LIMIT = 250_000
-SOLVED_SCHEMA = "dataset string, id string, component string, size long, layer long"
-
-
-def solve_graph(dataset: str, ids: list[str], sources: list[str], targets: list[str]) -> pd.DataFrame:
-    """Components and layers of one small graph, in memory.
-
-    Components come from an iterative Tarjan search; each is named by its
-    smallest id. Tarjan emits components sinks first, so walking them in reverse
-    emission order is a topological order of the condensation, in which each
-    component's layer is one more than the deepest component with an edge into
-    it (0 for a source). Self-loops and edges to unknown ids are ignored.
-    """
-    names = list(dict.fromkeys(ids))
-    index = {v: i for i, v in enumerate(names)}
-    n = len(names)
-    adj: list[list[int]] = [[] for _ in range(n)]
-    for s, t in zip(sources, targets):
-        a, b = index.get(s), index.get(t)
-        if a is not None and b is not None and a != b:
-            adj[a].append(b)
-    order, low, on_stack = [-1] * n, [0] * n, [False] * n
-    comp_of = [-1] * n
-    comps: list[list[int]] = []
-    stack: list[int] = []
-    counter = 0
-    for root in range(n):
-        if order[root] != -1:
-            continue
-        order[root] = low[root] = counter
-        counter += 1
-        stack.append(root)
-        on_stack[root] = True
-        work = [(root, 0)]
-        while work:
-            v, i = work[-1]
-            if i < len(adj[v]):
-                work[-1] = (v, i + 1)
-                w = adj[v][i]
-                if order[w] == -1:
-                    order[w] = low[w] = counter
-                    counter += 1
-                    stack.append(w)
-                    on_stack[w] = True
-                    work.append((w, 0))
-                elif on_stack[w]:
-                    low[v] = min(low[v], order[w])
-                continue
-            work.pop()
-            if work:
-                parent = work[-1][0]
-                low[parent] = min(low[parent], low[v])
-            if low[v] == order[v]:
-                members = []
-                while True:
-                    w = stack.pop()
-                    on_stack[w] = False
-                    comp_of[w] = len(comps)
-                    members.append(w)
-                    if w == v:
-                        break
-                comps.append(members)
-    layer = [0] * len(comps)
-    for c in range(len(comps) - 1, -1, -1):
-        for v in comps[c]:
-            for w in adj[v]:
-                d = comp_of[w]
-                if d != c and layer[d] < layer[c] + 1:
-                    layer[d] = layer[c] + 1
-    comp_name = [min(names[v] for v in members) for members in comps]
-    comp_size = [len(members) for members in comps]
-    return pd.DataFrame({
-        "dataset": [dataset] * n,
-        "id": names,
-        "component": [comp_name[comp_of[v]] for v in range(n)],
-        "size": [comp_size[comp_of[v]] for v in range(n)],
-        "layer": [layer[comp_of[v]] for v in range(n)],
-    })
-
-
-def _solve_group(key, vdf: pd.DataFrame, edf: pd.DataFrame) -> pd.DataFrame:
-    return solve_graph(key[0], vdf["id"].tolist(), edf["src"].tolist(), edf["dst"].tolist())
-
-
-def _split_by_size(v: DataFrame, e: DataFrame, limit: int):
-    """Small vertices and edges, large ones (None when no dataset exceeds ``limit`` rows).
-
-    Rows per dataset are counted with map-side partial counts, so a hot dataset
-    costs nothing extra. The list of large datasets is materialised once; it is
-    short (at most all rows / limit), so adaptive execution broadcasts it into
-    the semi and anti joins, and would otherwise split skewed partitions.
-    """
-    rows = (v.select("dataset").unionByName(e.select("dataset"))
-            .groupBy("dataset").agg(F.count(F.lit(1)).alias("_rows")))
-    large = rows.where(F.col("_rows") > limit).select("dataset").checkpoint(eager=True)
-    if large.limit(1).count() == 0:
-        return v, e, None, None
-    return (v.join(large, "dataset", "left_anti"), e.join(large, "dataset", "left_anti"),
-            v.join(large, "dataset", "left_semi"), e.join(large, "dataset", "left_semi"))
 
-
-# Executors receive the solver by value, so they need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _solve_small(v: DataFrame, e: DataFrame) -> DataFrame:
-    return (v.groupBy("dataset").cogroup(e.groupBy("dataset"))
-            .applyInPandas(_solve_group, SOLVED_SCHEMA))
-
-
-class _Loop:
-    """Materialises loop state once per step and reads its change count from the same job.
-
-    Each step's state is checkpointed to the shared folder (cutting lineage, so
-    plans stay small and a lost executor recomputes one step at most), and an
-    ``observe`` on that same action counts the rows that changed.
-    """
-
-    def __init__(self, max_steps: int, what: str):
-        self.max_steps, self.what, self.step = max_steps, what, 0
-
-    def settle(self, df: DataFrame, changed) -> tuple[DataFrame, int]:
-        self.step += 1
-        if self.step > self.max_steps:
-            raise RuntimeError(f"{self.what} did not settle within {self.max_steps} steps")
-        obs = Observation()
-        df = df.observe(obs, F.count_if(changed).alias("changed")).checkpoint(eager=True)
-        return df, obs.get["changed"]
+def _settle(df: DataFrame, changed) -> tuple[DataFrame, int]:
+    """``df`` written to the shared folder, and how many rows ``changed`` holds for, counted by the same job."""
+    obs = Observation()
+    df = df.observe(obs, F.count_if(changed).alias("changed")).checkpoint(eager=True)
+    return df, obs.get["changed"]
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -181,11 +45,10 @@ def _vertex_edges(vertices: DataFrame, edges: DataFrame):
     return v, e
 
 
-def _forward_min_colours(active: DataFrame, e: DataFrame, max_steps: int) -> DataFrame:
+def _forward_min_colours(active: DataFrame, e: DataFrame) -> DataFrame:
     """(dataset, id, colour): the smallest id among the vertices that reach each vertex."""
-    loop = _Loop(max_steps, "colour propagation")
     state = active.select("dataset", "id", F.col("id").alias("colour"), F.lit(True).alias("changed"))
-    state, _ = loop.settle(state, F.lit(True))
+    state, _ = _settle(state, F.lit(True))
     while True:
         frontier = state.where("changed").select("dataset", F.col("id").alias("src"), F.col("colour").alias("_c"))
         cand = (frontier.join(e, ["dataset", "src"]).groupBy("dataset", F.col("dst").alias("id"))
@@ -193,12 +56,12 @@ def _forward_min_colours(active: DataFrame, e: DataFrame, max_steps: int) -> Dat
         nxt = state.join(cand, ["dataset", "id"], "left").select(
             "dataset", "id", F.least("colour", F.coalesce("_cand", "colour")).alias("colour"),
             F.coalesce(F.col("_cand") < F.col("colour"), F.lit(False)).alias("changed"))
-        state, n = loop.settle(nxt, F.col("changed"))
+        state, n = _settle(nxt, F.col("changed"))
         if n == 0:
             return _materialise(state.drop("changed"))
 
 
-def _backward_reach(colours: DataFrame, e: DataFrame, max_steps: int) -> DataFrame:
+def _backward_reach(colours: DataFrame, e: DataFrame) -> DataFrame:
     """(dataset, id, component) for vertices reached backwards from their colour's root."""
     src_c = colours.select("dataset", F.col("id").alias("src"), F.col("colour").alias("_cs"))
     dst_c = colours.select("dataset", F.col("id").alias("dst"), F.col("colour").alias("_cd"))
@@ -206,8 +69,7 @@ def _backward_reach(colours: DataFrame, e: DataFrame, max_steps: int) -> DataFra
             .where(F.col("_cs") == F.col("_cd")).select("dataset", "src", "dst"))
     same = _materialise(same)
     root = F.col("colour") == F.col("id")
-    loop = _Loop(max_steps, "backward reach")
-    state, _ = loop.settle(colours.select("dataset", "id", "colour", root.alias("reached"), root.alias("new")),
+    state, _ = _settle(colours.select("dataset", "id", "colour", root.alias("reached"), root.alias("new")),
                            F.lit(True))
     while True:
         frontier = state.where("new").select("dataset", F.col("id").alias("dst"))
@@ -216,12 +78,12 @@ def _backward_reach(colours: DataFrame, e: DataFrame, max_steps: int) -> DataFra
         nxt = state.join(hit, ["dataset", "id"], "left").select(
             "dataset", "id", "colour", (F.col("reached") | F.coalesce("_hit", F.lit(False))).alias("reached"),
             (~F.col("reached") & F.coalesce("_hit", F.lit(False))).alias("new"))
-        state, n = loop.settle(nxt, F.col("new"))
+        state, n = _settle(nxt, F.col("new"))
         if n == 0:
             return _materialise(state.where("reached").select("dataset", "id", F.col("colour").alias("component")))
 
 
-def _trim_to_fixpoint(active: DataFrame, e: DataFrame, max_steps: int):
+def _trim_to_fixpoint(active: DataFrame, e: DataFrame):
     """Repeatedly removes vertices without an incoming or an outgoing edge among the rest.
 
     Such vertices lie on no cycle, so each is its own component. Every vertex
@@ -240,8 +102,7 @@ def _trim_to_fixpoint(active: DataFrame, e: DataFrame, max_steps: int):
     state = active.join(outs, keys, "left").join(ins, keys, "left").select(
         *keys, out_deg.alias("out_deg"), in_deg.alias("in_deg"), F.lit(True).alias("alive"),
         ((out_deg == 0) | (in_deg == 0)).alias("drop"))
-    loop = _Loop(max_steps, "trimming")
-    state, n = loop.settle(state, F.col("drop"))
+    state, n = _settle(state, F.col("drop"))
     while n:
         gone = state.where("drop").select("dataset", "id")
         less_in = (e.join(gone.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
@@ -254,7 +115,7 @@ def _trim_to_fixpoint(active: DataFrame, e: DataFrame, max_steps: int):
         nxt = state.join(less_in, keys, "left").join(less_out, keys, "left").select(
             *keys, out_deg.alias("out_deg"), in_deg.alias("in_deg"), alive.alias("alive"),
             (alive & ((out_deg == 0) | (in_deg == 0))).alias("drop"))
-        state, n = loop.settle(nxt, F.col("drop"))
+        state, n = _settle(nxt, F.col("drop"))
     trimmed = state.where(~F.col("alive")).select("dataset", "id", F.col("id").alias("component"))
     rest = state.where("alive").select("dataset", "id")
     rest_e = _materialise(e.join(rest.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
@@ -262,41 +123,31 @@ def _trim_to_fixpoint(active: DataFrame, e: DataFrame, max_steps: int):
     return trimmed, rest, rest_e
 
 
-def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_steps: int = DEFAULT_MAX_STEPS,
-                                  in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(dataset, id, component, size): component is the smallest id (code-point order) of the SCC.
 
     ``vertices``: (dataset, id); ``edges``: (dataset, source, target). Self-loops
     and edges to ids outside ``vertices`` do not matter; every vertex gets a row.
-    Codebases within ``in_memory_limit`` rows are solved in one task each, the
-    rest by the distributed loops.
     """
     checkpoint_root(vertices.sparkSession)
-    v, e = _vertex_edges(vertices, edges)
-    v_small, e_small, v_large, e_large = _split_by_size(v, e, in_memory_limit)
-    small = _solve_small(v_small, e_small).select("dataset", "id", "component", "size")
-    if v_large is None:
-        return small
-    return small.unionByName(_distributed_components(v_large, e_large, max_steps))
+    return _components(*_vertex_edges(vertices, edges))
 
 
-def _distributed_components(active: DataFrame, e: DataFrame, max_steps: int) -> DataFrame:
+def _components(active: DataFrame, e: DataFrame) -> DataFrame:
     active, e = _materialise(active), _materialise(e)
     found = []
-    for _ in range(max_steps):
-        trimmed, active, e = _trim_to_fixpoint(active, e, max_steps)
+    while True:
+        trimmed, active, e = _trim_to_fixpoint(active, e)
         found.append(trimmed)
         if active.limit(1).count() == 0:
             break
-        done = _backward_reach(_forward_min_colours(active, e, max_steps), e, max_steps)
+        done = _backward_reach(_forward_min_colours(active, e), e)
         found.append(done)
         active = _materialise(active.join(done.select("dataset", "id"), ["dataset", "id"], "left_anti"))
         e = _materialise(e.join(active.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
                          .join(active.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi"))
         if active.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"component search did not finish within {max_steps} rounds")
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
@@ -305,37 +156,25 @@ def _distributed_components(active: DataFrame, e: DataFrame, max_steps: int) ->
     return result.join(sizes, ["dataset", "component"]).select("dataset", "id", "component", "size")
 
 
-def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFrame | None = None,
-                      max_steps: int = DEFAULT_MAX_STEPS, in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
+def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """(dataset, id, layer): longest path ending at the vertex's component from a source component.
 
-    Members of a cycle share a layer and self-loops are ignored. Without given
-    ``components``, codebases within ``in_memory_limit`` rows are solved in one
-    task each and the rest by distributed component search and relaxation; with
-    them, every codebase is relaxed by the distributed loop.
+    Members of a cycle share a layer and self-loops are ignored. ``components`` are
+    searched for unless they are given.
     """
     checkpoint_root(vertices.sparkSession)
-    if components is not None:
-        _, e = _vertex_edges(vertices, edges)
-        return _distributed_layers(components, e, max_steps)
     v, e = _vertex_edges(vertices, edges)
-    v_small, e_small, v_large, e_large = _split_by_size(v, e, in_memory_limit)
-    small = _solve_small(v_small, e_small).select("dataset", "id", "layer")
-    if v_large is None:
-        return small
-    large_comps = _distributed_components(v_large, e_large, max_steps)
-    return small.unionByName(_distributed_layers(large_comps, e_large, max_steps))
+    return _layers(_components(v, e) if components is None else components, e)
 
 
-def _distributed_layers(components: DataFrame, e: DataFrame, max_steps: int) -> DataFrame:
+def _layers(components: DataFrame, e: DataFrame) -> DataFrame:
     comps = _materialise(components.select("dataset", "id", "component"))
     cs = comps.select("dataset", F.col("id").alias("src"), F.col("component").alias("c_src"))
     cd = comps.select("dataset", F.col("id").alias("dst"), F.col("component").alias("c_dst"))
     ce = (e.join(cs, ["dataset", "src"]).join(cd, ["dataset", "dst"])
           .where(F.col("c_src") != F.col("c_dst")).select("dataset", "c_src", "c_dst").distinct())
     ce = _materialise(ce)
-    loop = _Loop(max_steps, "layer relaxation")
-    state, _ = loop.settle(comps.select("dataset", F.col("component").alias("c")).distinct()
+    state, _ = _settle(comps.select("dataset", F.col("component").alias("c")).distinct()
                            .select("dataset", "c", F.lit(0).cast("long").alias("layer"),
                                    F.lit(True).alias("changed")), F.lit(True))
     while True:
@@ -345,7 +184,7 @@ def _distributed_layers(components: DataFrame, e: DataFrame, max_steps: int) ->
         nxt = state.join(cand, ["dataset", "c"], "left").select(
             "dataset", "c", F.greatest("layer", F.coalesce("_cand", "layer")).alias("layer"),
             F.coalesce(F.col("_cand") > F.col("layer"), F.lit(False)).alias("changed"))
-        state, n = loop.settle(nxt, F.col("changed"))
+        state, n = _settle(nxt, F.col("changed"))
         if n == 0:
             break
     state = _materialise(state)

@@ -55,24 +55,20 @@ SYNTAX_SCHEMA = T.StructType([
 ])
 
 _BRANCHES = (ast.If, ast.For, ast.While, ast.IfExp, ast.Try, ast.ExceptHandler, ast.With)
-_WRAPPER_HEAD = "def __wrapper__():\n"
 
 
-def _parse(code: str):
-    """(tree, status); the tree is None when nothing parsed."""
+def _parse(code: str) -> tuple[ast.Module | None, str]:
+    """The syntax tree and how it came about; a method's body alone only parses as the body of a function."""
     if not code:
         return None, "empty"
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        try:
-            return ast.parse(code), "ok"
-        except Exception:
-            pass
-        try:
-            wrapped = _WRAPPER_HEAD + "\n".join("    " + line for line in code.splitlines())
-            return ast.parse(wrapped), "wrapped"
-        except Exception:
-            return None, "failed"
+    as_body = "\n    ".join(["def fragment():", *code.splitlines()])
+    with warnings.catch_warnings(action="ignore"):
+        for text, status in ((code, "ok"), (as_body, "wrapped")):
+            try:
+                return ast.parse(text), status
+            except (SyntaxError, ValueError, RecursionError, MemoryError):
+                continue
+    return None, "failed"
 
 
 def metrics_of(code: str | None) -> tuple:
@@ -88,7 +84,7 @@ def metrics_of(code: str | None) -> tuple:
             if isinstance(node, _BRANCHES):
                 branches += 1
             elif isinstance(node, ast.BoolOp):
-                branches += max(0, len(node.values) - 1)
+                branches += len(node.values) - 1
             elif isinstance(node, ast.FunctionDef):
                 funcs += 1
                 if first_def is None:
@@ -110,7 +106,7 @@ def metrics_of(code: str | None) -> tuple:
         module_doc = ast.get_docstring(tree)
     except RecursionError:
         return ("failed", 0.0, 0, 0, 0, 0, 0, 0, 0)
-    complexity = float(max(1, branches + 1))
+    complexity = float(branches + 1)
     if first_def is not None:
         params = len(first_def.args.args)
     elif first_lambda is not None:
@@ -136,10 +132,3 @@ def syntax_struct(code: Column | str) -> Column:
     """A struct column of ``parse_status`` and the eight syntax counts."""
     c = F.col(code) if isinstance(code, str) else code
     return _syntax_udf(c)
-
-
-def with_syntax_metrics(df, code_col: str = "code", drop_struct: bool = True):
-    """Adds ``parse_status`` and the eight syntax metrics of ``code_col``; never drops a row."""
-    out = df.withColumn("_syntax", syntax_struct(code_col))
-    out = out.select("*", *[F.col("_syntax")[f.name].alias(f.name) for f in SYNTAX_SCHEMA.fields])
-    return out.drop("_syntax") if drop_struct else out

@@ -179,13 +179,14 @@ def build_code_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
         .parquet(os.path.join(out_dir, "edges"))
     summary = g.graph_summary(verts, all_e)
     summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
-    for row in spark.read.parquet(os.path.join(out_dir, "summary")).orderBy("dataset").limit(20).collect():
+    for row in spark.read.parquet(os.path.join(out_dir, "summary")).orderBy("dataset").toLocalIterator():
         log.info("graph %s: %d vertices, %d edges, first %s", row["dataset"], row["vertices"], row["edges"],
                  row["sample"])
-    v_rows = spark.read.parquet(os.path.join(out_dir, "vertices")).select(
+    # With their schema: a codebase named 007 would otherwise come back from its folder as a number.
+    v_rows = spark.read.schema(ev.schema).parquet(os.path.join(out_dir, "vertices")).select(
         "dataset", F.lit("vertex").alias("kind"), "id", "label", F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("string").alias("target"), "x", "y", F.lit(None).cast("boolean").alias("is_contains"))
-    e_rows = spark.read.parquet(os.path.join(out_dir, "edges")).select(
+    e_rows = spark.read.schema(ee.schema).parquet(os.path.join(out_dir, "edges")).select(
         "dataset", F.lit("edge").alias("kind"), "id", "label", "source", "target",
         F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"), "is_contains")
     return v_rows.unionByName(e_rows)

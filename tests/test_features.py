@@ -107,3 +107,12 @@ def test_python_round_matches_python(spark):
     got = {r["i"]: r["r"] for r in df.select("i", python_round(F.col("v"), 4).alias("r")).collect()}
     bad = [(v, got[i], round(v, 4)) for i, v in enumerate(values) if got[i] != round(v, 4)]
     assert not bad, bad[:5]
+
+
+def test_parser_ships_by_value():
+    # Executors run the parser without an installed copy of the package.
+    from pyspark import cloudpickle
+
+    from coderank.operators import syntax
+
+    assert syntax.__name__ in cloudpickle.list_registry_pickle_by_value()

@@ -1,16 +1,10 @@
-"""Components, layers and close pairs against brute-force versions.
-
-Both routes are checked: codebases solved inside one task and codebases sent
-through the distributed loops (``in_memory_limit=0`` sends all of them there).
-"""
+"""Components, layers and close pairs against brute-force versions."""
 
 from __future__ import annotations
 
 import itertools
 import math
 
-import pytest
-
 from coderank.operators import graph_algorithms as ga
 from coderank.plans import graph as graph_jobs
 
@@ -72,18 +66,17 @@ def _frames(spark, vertices, edges):
     return spark.createDataFrame(vertices, VERTEX_SCHEMA), spark.createDataFrame(edges, EDGE_SCHEMA)
 
 
-def _results(spark, v, e, limit):
+def _results(v, e):
     comps = {(r.dataset, r.id): (r.component, r.size)
-             for r in ga.strongly_connected_components(v, e, in_memory_limit=limit).collect()}
-    layers = {(r.dataset, r.id): r.layer for r in ga.dependency_layers(v, e, in_memory_limit=limit).collect()}
+             for r in ga.strongly_connected_components(v, e).collect()}
+    layers = {(r.dataset, r.id): r.layer for r in ga.dependency_layers(v, e).collect()}
     return comps, layers
 
 
-@pytest.mark.parametrize("limit", [ga.IN_MEMORY_LIMIT, 0, 12])
-def test_components_and_layers_equal_brute_force(spark, limit):
+def test_components_and_layers_equal_brute_force(spark):
     v, e = _frames(spark, VERTICES, EDGES)
     expected = brute_force(VERTICES, EDGES)
-    comps, layers = _results(spark, v, e, limit)
+    comps, layers = _results(v, e)
     assert comps == {k: (c, s) for k, (c, s, _) in expected.items()}
     assert layers == {k: lay for k, (_, _, lay) in expected.items()}
 
@@ -98,22 +91,21 @@ def test_hand_derived_layers(spark):
     assert [layers[("c", k)] for k in ["c1", "c2", "c3", "c4", "c5"]] == [0, 0, 1, 1, 2]
 
 
-def test_routes_agree_on_real_graphs(spark, odd_dir, small_dir):
+def test_components_and_layers_of_real_graphs(spark, odd_dir, small_dir):
     for tables_dir in (odd_dir, small_dir):
         verts, simple = graph_jobs._simple_graph(spark, tables_dir)
         rows_v = [(r.dataset, r.id) for r in verts.select("dataset", "id").collect()]
         rows_e = [(r.dataset, r.source, r.target) for r in simple.collect()]
         expected = brute_force(rows_v, rows_e)
-        for limit in (ga.IN_MEMORY_LIMIT, 0):
-            comps, layers = _results(spark, verts, simple, limit)
-            assert comps == {k: (c, s) for k, (c, s, _) in expected.items()}, (tables_dir, limit)
-            assert layers == {k: lay for k, (_, _, lay) in expected.items()}, (tables_dir, limit)
+        comps, layers = _results(verts, simple)
+        assert comps == {k: (c, s) for k, (c, s, _) in expected.items()}, tables_dir
+        assert layers == {k: lay for k, (_, _, lay) in expected.items()}, tables_dir
 
 
 def test_empty_graph(spark):
     v, e = _frames(spark, [], [])
     assert ga.dependency_layers(v, e).count() == 0
-    assert ga.strongly_connected_components(v, e, in_memory_limit=0).count() == 0
+    assert ga.strongly_connected_components(v, e).count() == 0
 
 
 def _pairs_brute_force(points, radius):
@@ -151,13 +143,3 @@ def test_close_pairs_real_layout(spark, small_dir):
     want = _pairs_brute_force(rows, 60.0)
     got = {(r.dataset, r.ord_a, r.ord_b) for r in ga.close_pairs(pts, 60.0).collect()}
     assert got == set(want)
-
-
-def test_executor_code_ships_by_value():
-    # Executors run the graph solver and the parser without an installed copy of the package.
-    from pyspark import cloudpickle
-
-    from coderank.operators import syntax
-
-    shipped = cloudpickle.list_registry_pickle_by_value()
-    assert {ga.__name__, syntax.__name__} <= set(shipped)
