@@ -131,7 +131,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Classifier | None:
 
     @F.pandas_udf("array<long>")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted({f for word in distinct_words(text) for f in word_features(word)}) for text in texts], dtype=object)
+        return pd.Series([np.unique([f for word in distinct_words(text) for f in word_features(word)]).astype(np.int64) for text in texts], dtype=object)
 
     toxic = labels.where("toxic = 1").where(chance(1) < CONFIRMED / n_toxic).select(F.col("doc_id").alias("toxic_id"))
     rows = docs.select("doc_id", "text", (chance(2) < UNLABELLED / max(docs.count(), 1)).alias("unlabelled"))
