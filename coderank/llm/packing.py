@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 1
 
 #: Remainders that a task keeps to choose from, and pieces of text whose token ids it remembers.
 POOL_DOCUMENTS = 2_000
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 BATCH_TEXTS = 128
 
 #: What the tokenizer takes for one word: a clitic, a run of letters, a digit or a run of other characters.
