@@ -21,6 +21,11 @@ from coderank.llm.common import read_columns
 SIBLING_POINTS = 0.2
 SIBLING_LINKS = 0.3
 
+#: An element named as a side part is kept nevertheless if it holds more than this share of the text outside links. The second
+#: share holds for readers' comments, which can be longer than the article, and for pages that mark their article.
+MOST_TEXT = 0.5
+NEARLY_ALL_TEXT = 0.9
+
 #: Points halve from one ancestor to the next, down to these.
 LEAST_POINTS = 0.01
 
@@ -34,6 +39,8 @@ SIDE_WORDS = frozenset("ad ads advert advertisement advertising sponsor sponsore
                        "disqus replies respond menu nav navbar navigation breadcrumb breadcrumbs sidebar footer header masthead "
                        "share sharing social related recommended widget toolbar pagination complementary contentinfo".split())
 
+COMMENTS = frozenset("comment comments disqus replies respond".split())
+
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
                    "blockquote pre figure figcaption address details summary hr fieldset center".split())
@@ -48,10 +55,10 @@ _SIDE = re.compile(r"[^a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "left_out", "points", "length", "linked", "commas")
+    __slots__ = ("tag", "parent", "children", "left_out", "side", "points", "length", "linked", "commas")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, side: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.left_out, self.side = tag, parent, left_out, side
         self.children: list[Element | str] = []
         self.points = 0.0
         self.length = self.linked = self.commas = 0
@@ -75,9 +82,9 @@ class Tree(HTMLParser):
         if tag in ENDS:
             self._end(*ENDS[tag])
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
-        side = tag not in ("article", "main") and bool(names) and not SIDE_WORDS.isdisjoint(_SIDE.split(names))
+        side = SIDE_WORDS.intersection(_SIDE.split(names)) if names else frozenset()
         hidden = any(name == "hidden" for name, _ in attrs)
-        element = Element(tag, self.at, self.at.left_out or tag in LEFT_OUT or side or hidden)
+        element = Element(tag, self.at, self.at.left_out or tag in LEFT_OUT or hidden, side)
         self.at.children.append(element)
         self.elements.append(element)
         if tag not in EMPTY:
@@ -104,6 +111,38 @@ class Tree(HTMLParser):
             self.at = element.parent
 
 
+def leave_out_side_parts(tree: Tree) -> None:
+    """Empty the elements named as side parts, but not those around the article, such as ``<div class="has-sidebar">``.
+
+    The article is the longest article element that is not a side part by its own name, or else the main element.
+    """
+    if not any(element.side for element in tree.elements):
+        return
+    text: dict[Element, int] = dict.fromkeys(tree.elements, 0)
+    for element in reversed(tree.elements):
+        if element.tag == "a" or element.left_out:
+            text[element] = 0
+            continue
+        text[element] += sum(len(word) for child in element.children if isinstance(child, str) for word in child.split())
+        if element.parent is not None:
+            text[element.parent] += text[element]
+    articles = [e for e in tree.elements if e.tag == "article" and not e.side and text[e]]
+    marked = articles or [e for e in tree.elements if e.tag == "main" and text[e]]
+    around = set()
+    holder = max(marked, key=text.__getitem__, default=None)
+    while holder is not None:
+        around.add(holder)
+        holder = holder.parent
+    for element in tree.elements:
+        if element.parent is not None and element.parent.left_out:
+            element.left_out = True
+        elif element.side and element.tag not in ("article", "main") and element not in around:
+            share = NEARLY_ALL_TEXT if articles or not COMMENTS.isdisjoint(element.side) else MOST_TEXT
+            element.left_out = element.left_out or text[element] <= share * text[tree.root]
+        if element.left_out:
+            element.children = []
+
+
 def score(tree: Tree) -> None:
     """Give each element its length, its length in links, and the points that paragraphs below pass to it."""
     for element in reversed(tree.elements):
@@ -133,6 +172,7 @@ def worth(element: Element) -> float:
 
 def article(tree: Tree) -> list[Element]:
     """The elements that hold the article, in page order; all of the page if no paragraph stands out."""
+    leave_out_side_parts(tree)
     score(tree)
     best = max(tree.elements, key=worth)
     holder: Element | None = best

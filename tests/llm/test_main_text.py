@@ -23,6 +23,21 @@ def test_sections_and_siblings_without_an_article_element():
     assert main_text(html).split("\n") == [LONG] * 3
 
 
+def test_an_article_in_a_wrapper_named_after_its_sidebar():
+    side = f'<div class="sidebar"><p>{LONG}</p></div>'
+    for text in (f"<article><p>{LONG}</p><p>End.</p></article>", f"<main><p>{LONG}</p><p>End.</p></main>", f"<div><p>{LONG}</p><p>{LONG}</p><p>End.</p></div>"):
+        for name in ("content-sidebar-wrap", "site has-sidebar"):
+            found = main_text(page(f'<div class="{name}">{text}{side}</div>')).split("\n")
+            assert found == [LONG] * text.count(LONG) + ["End."]
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    comments = f'<div id="comments"><article class="comment">{f"<p>{LONG}</p>" * 5}</article></div>'
+    for text in (f"<article><p>{LONG}</p>{comments}</article>", f"<article><p>{LONG}</p></article>{comments}", f"<div><p>{LONG}</p></div>{comments}"):
+        assert main_text(page(text)) == LONG
+        assert main_text(page(f'<div class="has-sidebar">{text}</div>')) == LONG
+
+
 def test_broken_markup():
     assert main_text(f"<article><p><b>One<br>two<p>three</i></div><ul><li>four<li>five</article><p") == "One two\nthree\nfour\nfive"
     assert main_text("<p>just text") == "just text"
