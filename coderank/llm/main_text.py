@@ -2,7 +2,7 @@
 
 Every paragraph earns points for its length and commas and passes them to its ancestors, fewer the
 further away; an element's points are discounted by the share of its text that lies in links. The element with most points
-holds the article. Siblings that score well beside it belong to it too.
+holds the article. Siblings that score well beside it belong to it too, and so do bare paragraphs and headings there.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from coderank.llm.common import read_columns
 SIBLING_POINTS = 0.2
 SIBLING_LINKS = 0.3
 
+#: A bare paragraph beside the best element is kept from this length; a shorter one if it ends as a sentence and has no links.
+PARAGRAPH_LENGTH = 80
+
 #: An element named as a side part is kept nevertheless if it holds more than this share of the text outside links. The second
 #: share holds for readers' comments, which can be longer than the article, and for pages that mark their article.
 MOST_TEXT = 0.5
@@ -41,6 +44,10 @@ SIDE_WORDS = frozenset("ad ads advert advertisement advertising sponsor sponsore
 
 COMMENTS = frozenset("comment comments disqus replies respond".split())
 
+PARAGRAPHS = frozenset("p pre blockquote".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_ENDS = (".", "!", "?", "…", ":", "。", "！", "？", "।", "؟", '."', ".”", "!”", "?”", ".)")
+
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
                    "blockquote pre figure figcaption address details summary hr fieldset center".split())
@@ -182,7 +189,23 @@ def article(tree: Tree) -> list[Element]:
     if best.parent is None:
         return [best]
     beside = [child for child in best.parent.children if isinstance(child, Element)]
-    return [e for e in beside if e is best or worth(e) >= SIBLING_POINTS * worth(best) and e.linked < SIBLING_LINKS * e.length]
+    kept: list[Element] = []
+    for e in reversed(beside):
+        scores_well = worth(e) >= SIBLING_POINTS * worth(best) and e.linked < SIBLING_LINKS * e.length
+        if e is best or scores_well or holder is None and (is_paragraph(e) or kept and is_heading(e)):
+            kept.append(e)
+    return kept[::-1]
+
+
+def is_paragraph(element: Element) -> bool:
+    """Whether an element beside the article is running text by its own length and links."""
+    if element.tag not in PARAGRAPHS or element.linked >= SIBLING_LINKS * element.length:
+        return False
+    return element.length >= PARAGRAPH_LENGTH or not element.linked and "".join(blocks([element])).endswith(SENTENCE_ENDS)
+
+
+def is_heading(element: Element) -> bool:
+    return element.tag in HEADINGS and element.linked < SIBLING_LINKS * element.length
 
 
 def blocks(elements: list[Element]) -> Iterator[str]:

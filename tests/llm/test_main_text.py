@@ -38,6 +38,12 @@ def test_comments_longer_than_the_article_are_left_out():
         assert main_text(page(f'<div class="has-sidebar">{text}</div>')) == LONG
 
 
+def test_bare_paragraphs_and_headings_beside_the_best_element():
+    html = page(f'''<div><h1>Head</h1><p>Lead {LONG}</p><div>{f"<p>{LONG}</p>" * 10}</div><p>The end.</p><p><a href="/">{LONG}</a></p>
+        <p>Tags</p><h2>More</h2></div>''')
+    assert main_text(html).split("\n") == ["Head", f"Lead {LONG}"] + [LONG] * 10 + ["The end."]
+
+
 def test_broken_markup():
     assert main_text(f"<article><p><b>One<br>two<p>three</i></div><ul><li>four<li>five</article><p") == "One two\nthree\nfour\nfive"
     assert main_text("<p>just text") == "just text"
