@@ -84,9 +84,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def keep_first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near-copies: of each group the one with the smallest ``doc_id`` stays."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """The documents without near-copies: of each group the one with the smallest ``doc_id`` stays.
+
+    Documents without a ``doc_id`` cannot be told apart or put in order, so all of them stay, and none of them takes another's place.
+    """
+    named = docs.where("doc_id is not null")
+    kept = near_duplicates(named).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return named.join(kept, named["doc_id"] == kept["kept_id"], "left_semi").unionAll(docs.where("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(plain_groups(bits).values())
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "one of a kind"), (None, "the same words"), (1, "the same words"), (2, "the same words")]
+    kept = simhash.keep_first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows[:3]))
+
+
 def test_large_group_is_passed_on_and_linked_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP_ROWS", 40)
     base = 0x0123456789ABCDEF
