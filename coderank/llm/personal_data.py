@@ -1,9 +1,9 @@
 """Personal data, and the words that give it away.
 
-Addresses and numbers are found by their form. Each value found is a protected entity. A word that keeps appearing
-close to one entity and hardly anywhere else reveals it even when the entity itself is blacked out. How much it
-reveals is the pointwise mutual information of the two, as a share of the information in the entity. Words above a
-threshold are marked in every text that holds the entity.
+Addresses and numbers are found by their form. Each value found is a protected entity. A word that stands in the lines of one
+entity and hardly anywhere else reveals it even when the entity itself is blacked out. How much it reveals is the
+pointwise mutual information of the two, as a share of the information in the entity. Words above a threshold are marked
+in every text, also where the entity is not named.
 
 Everything runs as DataFrame expressions.
 """
@@ -12,19 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coderank.llm.common import read_columns, stored
 
-#: Characters on either side of an entity, within its line, in which a word counts as close to it.
-REACH = 80
-
-#: A word is marked if it was close to an entity in so many different places, and reveals so large a share of it.
-LEAST_PLACES = 3
+#: A word is marked if it reveals so large a share of an entity, and at least so large a share of its lines hold the entity.
 REVEALED = 0.8
+OWN_LINES = 0.5
+
+#: So many lines are added to those of each word, with entities as frequent in them as in all lines: a word seen once proves less.
+ADDED_LINES = 1
+
+#: Hashes of revealing words are noted in so many numbers of 64 bits, to pass over most other words before the join.
+NOTED = 1 << 15
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_WORD = r"\p{L}++"
 _WORD_BREAK = r"[^\p{L}]+"
 
 
@@ -69,49 +74,72 @@ def matches(text: Column, form: Column, fulfils: Callable[[Column], Column], kin
     return F.when(F.contains(text, F.lit(sign)) & F.rlike(text, form), F.aggregate(pairs, start, step, lambda done: done["kept"])).otherwise(start["kept"])
 
 
+def personal_data_in(text: Column) -> Column:
+    """All addresses and numbers in a text, in the order of kinds and places."""
+    return F.concat(*(matches(text, F.lit(form), fulfils, kind, sign) for kind, (sign, form, fulfils) in KINDS.items()))
+
+
+def words_in(text: str) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, _WORD_BREAK), lambda word: word != ""), F.lower))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, base, revealing)``: spans of personal data by its form, and of words that reveal it.
 
     Both are arrays of kind, start, end and value, in the order of kinds and places. A null text has neither.
     Equal texts have equal spans; repeated rows stay.
     """
-    text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(matches(text, F.lit(form), fulfils, kind, sign) for kind, (sign, form, fulfils) in KINDS.items()))
-
-    def near(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - REACH, F.lit(0)) + 1, F.least(span["start"], F.lit(REACH)))
-        after = F.substring(text, span["end"] + 1, F.lit(REACH))
-        return F.concat_ws(" ", F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1))
-
-    found = docs.select("doc_id", F.md5(text.cast("binary")).alias("text_key"), text.alias("text"), base.alias("base"))
-    found = stored(found.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, F.col("text")).alias("text"),
-                                F.transform("base", lambda s: F.struct(s["value"].alias("value"), near(s).alias("near"))).alias("places")))
-    places = found.select(F.explode("places").alias("place"), "text_key").select("place.value", "place.near", "text_key")
-    words = revealing_words(places, docs)
-    by_text = places.select("text_key", "value").distinct().join(words, "value").groupBy("text_key").agg(F.collect_set("word").alias("words"))
-    form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array("words"), "|"), F.lit(r")(?!\p{L})"))
-    marked = found.where("text is not null").select("text_key", "text").join(by_text, "text_key")
-    marked = marked.select("text_key", form.alias("form"), "text").select(
-        "text_key", matches(F.col("text"), F.col("form"), lambda _: F.lit(True), "word").alias("revealing")).dropDuplicates(["text_key"])
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text", F.length("text")))
+    found = texts.select("doc_id", "text_key", "text", personal_data_in(F.col("text")).alias("base"))
+    found = stored(found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
+    words = stored(revealing_words(found.where("text is not null").select("text"), docs))
+    noted = noted_words(words)
+    spans = matches(F.col("text"), F.lit(_WORD), lambda word: noted(F.lower(word)), "word")
+    spans = texts.where(F.exists(F.split("text", _WORD_BREAK), lambda word: noted(F.lower(word)))).select("text_key", F.explode(spans).alias("span"))
+    spans = spans.distinct().join(words, F.lower("span.value") == F.col("word"), "left_semi")
+    marked = spans.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("span.start", "span"))).alias("spans"))
+    marked = marked.select("text_key", F.col("spans.span").alias("revealing"))
     apart = F.filter(F.coalesce("revealing", F.array()), lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    return found.join(marked, "text_key", "left").select("doc_id", "base", apart.alias("revealing"))
+    return found.drop("text").join(marked, "text_key", "left").select("doc_id", "base", apart.alias("revealing"))
 
 
-def revealing_words(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(value, word)``: the words that reveal an entity. ``places`` holds each entity's value and what stands near it.
+def revealing_words(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(word)``: the words that reveal an entity. ``texts`` are those of ``docs`` that hold one.
 
-    Probabilities are shares of all lines. Places with the same text around them count once towards ``LEAST_PLACES``.
+    Probabilities are shares of all lines. Every entity takes part, also one that stands in a single line.
     """
-    places = places.select("value", F.lower("near").alias("near")).groupBy("value", "near").agg(F.count(F.lit(1)).alias("n"))
-    entities = places.groupBy("value").agg(F.sum("n").alias("n_value"), F.count(F.lit(1)).alias("places")).where(F.col("places") >= LEAST_PLACES)
-    together = places.join(entities, "value").select("value", "n_value", "n", F.explode(F.array_distinct(F.split("near", _WORD_BREAK))).alias("word"))
-    together = together.where("word != ''").groupBy("value", "n_value", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("places"))
-    together = stored(together.where(F.col("places") >= LEAST_PLACES).drop("places"))
-    lines = docs.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    alone = lines.select(F.explode(F.array_distinct(F.split("line", _WORD_BREAK))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select("line", F.array_distinct(personal_data_in(F.col("line"))["value"]).alias("values"))
+    lines = stored(lines.where(F.size("values") > 0).select("values", words_in("line").alias("words")))
+    entities = lines.select(F.explode("values").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    near = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"))
+    everywhere = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.explode(words_in("line")).alias("word"))
+    everywhere = everywhere.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     total = float(docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1)
-    both = F.log2(F.col("n_both") * total / F.col("n_word") / F.col("n_value"))
-    return together.join(alone, "word").where(both >= REVEALED * F.log2(F.lit(total) / F.col("n_value"))).select("value", "word")
+
+    def given_word(n_both: str, by_chance: Column | float) -> Column:
+        return (F.col(n_both) + ADDED_LINES * by_chance) / (F.col("n_word") + ADDED_LINES)
+
+    possible = stored(near.join(everywhere, "word").where(given_word("n_near", 1.0) >= OWN_LINES).select("word", "n_word"))
+    together = lines.select("values", F.explode("words").alias("word")).join(possible, "word")
+    together = together.select("word", "n_word", F.explode("values").alias("value")).groupBy("word", "n_word", "value").agg(F.count(F.lit(1)).alias("n_both"))
+    by_chance = F.col("n_value") / total
+    given = given_word("n_both", by_chance)
+    reveals = (given >= OWN_LINES) & (F.log2(given / by_chance) >= REVEALED * F.log2(1 / by_chance)) & (by_chance < 1)
+    return together.join(entities, "value").where(reveals).select("word").distinct()
+
+
+def noted_words(words: DataFrame) -> Callable[[Column], Column]:
+    """A quick test that every one of ``words`` passes, and few others do."""
+    def place(word: Column) -> Column:
+        return F.xxhash64(word).bitwiseAND(F.lit(64 * NOTED - 1))
+
+    numbers = words.select(place(F.col("word")).alias("place")).select(F.shiftright("place", 6).alias("number"), F.expr("shiftleft(1L, int(place & 63))").alias("bit"))
+    bits = np.zeros(NOTED, dtype="<i8")
+    for number, of_number in numbers.groupBy("number").agg(F.bit_or("bit")).collect():
+        bits[number] = of_number
+    noted = F.lit(bytearray(np.unpackbits(bits.view(np.uint8), bitorder="little").tobytes()))
+    return lambda word: F.substring(noted, place(word).cast("int") + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -50,6 +50,16 @@ def test_words_that_only_stand_by_one_address_are_marked(spark):
     assert "[email]" in clean and "Zebulon" not in clean and clean.endswith("today")
 
 
+def test_a_word_that_reveals_an_address_named_once_is_marked_in_every_text(spark):
+    texts = ["Write to Quillon, z@example.org, about the garden", "Quillon? Nobody knows", "Quillon and z@example.org again"]
+    texts += [f"the garden is open, write about {c * 3} to all" for c in "abcdefghijklmnopqrstuvwxyz"] + ["Only Vexley uses +49 30 1234567 on Sunday"]
+    texts += ["see you on Sunday, only then"] * 50
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    words = {(r["doc_id"], s["value"], s["start"]) for r in found for s in r["revealing"]}
+    assert words >= {(0, "Quillon", 9), (1, "Quillon", 0), (2, "Quillon", 0), (29, "Vexley", 5)}
+    assert {w.lower() for _, w, _ in words}.isdisjoint({"the", "garden", "write", "about", "to", "sunday", "on", "only"})
+
+
 def test_no_documents(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
