@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,17 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(SPACED).split()
 
 
+#: Python parts words at these four characters too, which Unicode doesn't count as white space.
+_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+
+
+def between_spaces(text: str | None) -> list[str]:
+    """What Unicode's white space parts; the ends may be empty. A null text has nothing."""
+    text = text or ""
+    return _WHITE_SPACE.split(text) if _SEPARATORS.search(text) else text.split()
+
+
 def read_columns(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a table; whatever else the table carries is not read."""
     return spark.read.parquet(f"{tables_dir}/{table}.parquet").select(*columns)

@@ -20,27 +20,24 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coderank.llm.common import read_columns
+from coderank.llm.common import between_spaces, read_columns
 from coderank.llm.token_counts import byte_symbols
 
 TOKENIZER = "word_bpe_49k.json"
 
 #: Texts whose new words are merged together, words that a worker remembers, and bytes from which a word is long.
 BATCH_TEXTS = 256
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 LONG = 200
 
 #: What is merged for itself: a clitic, a run of letters, a digit or a run of other characters.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-SPACE = regex.compile(r"\p{White_Space}+")
-#: Python parts words at these four characters too, which Unicode doesn't count as white space.
-SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 _NO_RANK = np.iinfo(np.int64).max
 
 
 class WordBpe:
-    """Encodes and decodes as the ``tokenizers`` library does with a given JSON description.
+    """Encodes as the ``tokenizers`` library does with a given JSON description.
 
     It serves byte-level descriptions that compose and lower-case a text, drop its white space and mark the end of each
     word by a suffix. Special tokens written out in a text become their ids; none are added.
@@ -52,8 +49,6 @@ class WordBpe:
         self.special = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in tokenizer["added_tokens"]}
         marks = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.marks = regex.compile(f"({marks})") if marks else None
-        names = {i: name for name, i in number.items()} | {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
-        self.tokens = [names.get(i) for i in range(max(names) + 1)]
         self.inside = np.array([number[s] for s in byte_symbols()])
         self.final = np.array([number[s + end] for s in byte_symbols()])
         pairs = [merge if isinstance(merge, list) else merge.split(" ") for merge in merges]
@@ -73,20 +68,11 @@ class WordBpe:
             self.known, self.older = {}, self.known
         return encoded
 
-    def decode(self, ids: bytes) -> str:
-        """The names of the tokens, parted by spaces. Numbers that no token has are passed over."""
-        numbers = np.frombuffer(ids, "<u4")
-        return " ".join(filter(None, map(self.tokens.__getitem__, numbers[numbers < len(self.tokens)].tolist())))
-
     def _words(self, text: str) -> list[str]:
         """What white space and special tokens part, special tokens included."""
         if self.marks and self.marks.search(text):
-            return [word for part in self.marks.split(text) for word in ([part] if part in self.special else self._plain(part))]
-        return self._plain(text)
-
-    @staticmethod
-    def _plain(text: str) -> list[str]:
-        return SPACE.split(text) if SEPARATORS.search(text) else text.split()
+            return [word for part in self.marks.split(text) for word in ([part] if part in self.special else between_spaces(part))]
+        return between_spaces(text)
 
     def _learn(self, words: set[str]) -> None:
         """Bring the ids of all these words into ``known``."""
@@ -200,6 +186,20 @@ def word_bpe(description: str) -> WordBpe:
     return WordBpe(description)
 
 
+@lru_cache(maxsize=1)
+def token_names(description: str) -> list[str | None]:
+    """The text of each token, by id."""
+    tokenizer = json.loads(description)
+    names = {i: name for name, i in tokenizer["model"]["vocab"].items()} | {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
+    return [names.get(i) for i in range(max(names) + 1)]
+
+
+def decode(ids: bytes, names: list[str | None]) -> str:
+    """The texts of the tokens, parted by spaces. Numbers that no token has are passed over."""
+    numbers = np.frombuffer(ids, "<u4")
+    return " ".join(filter(None, map(names.__getitem__, numbers[numbers < len(names)].tolist())))
+
+
 def with_token_ids(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of the column ``text`` as little-endian 32-bit numbers in the binary column ``ids``.
 
@@ -225,9 +225,9 @@ def with_decoded_text(docs: DataFrame, tokenizer: str, ids: str = "ids", text: s
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = word_bpe(shared.value)
+        names = token_names(shared.value)
         for column in batches:
-            yield pd.Series([bpe.decode(ids or b"") for ids in column], dtype=object)
+            yield pd.Series([decode(ids or b"", names) for ids in column], dtype=object)
 
     return docs.withColumn(text, decoded(ids))
 

@@ -38,9 +38,9 @@ def test_ids_and_texts_equal_the_library(library):
     alphabet = "aaabetxs' .\n0é́Σ漢\x1f"
     texts = ODD + ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(1000)]
     with open(tokenizer_file(), encoding="utf-8") as file:
-        bpe = word_bpe.WordBpe(file.read())
-    encoded = bpe.encode(texts)
-    assert [(ids, bpe.decode(ids)) for ids in encoded] == [expected(library, text) for text in texts]
+        description = file.read()
+    encoded, names = word_bpe.WordBpe(description).encode(texts), word_bpe.token_names(description)
+    assert [(ids, word_bpe.decode(ids, names)) for ids in encoded] == [expected(library, text) for text in texts]
 
 
 def test_very_long_words_equal_the_library(library):
