@@ -9,81 +9,70 @@ Only where the pool has no exact filling is a further document cut.
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-import regex
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coderank.llm.common import read_columns
+from coderank.llm.common import between_spaces, read_columns
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-#: Remainders that a task keeps to choose from, and pieces of text whose token ids it remembers.
+#: Remainders that a task keeps to choose from, and words after which a worker forgets those it hasn't met since as many.
 POOL_DOCUMENTS = 2_000
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 BATCH_TEXTS = 128
 
-#: What the tokenizer takes for one word: a clitic, a run of letters, a digit or a run of other characters.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-
 COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class PieceIds:
-    """Token ids of texts as little-endian 32-bit numbers, put together from remembered pieces.
+class WordIds:
+    """Token ids of texts as little-endian 32-bit numbers, put together from those of remembered words.
 
-    It serves tokenizers that lower the case, drop white space and never merge across what ``PIECE`` parts. The ids of
-    a text are then those of its pieces in a row, and each distinct piece goes through the tokenizer once.
+    It serves tokenizers that drop white space and never merge across it. The ids of a text are then those of its words
+    in a row, and a word goes through the tokenizer when it is new.
     """
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens added; a null text has none."""
-        texts = [text or "" for text in texts]
-        parted = [None if any(mark in text for mark in self.special) else PIECE.findall(self._normal(text)) for text in texts]
-        new = list(set().union(*filter(None, parted)).difference(self.known))
-        if new:
-            ids, owner = self._ids(" ".join(new))
-            ends = (4 * np.cumsum(np.bincount(owner, minlength=len(new)))).tolist()
-            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends], ends))))
-        encoded = [self._ids(text)[0] if own is None else b"".join(map(self.known.__getitem__, own)) for text, own in zip(texts, parted)]
+        parted = [between_spaces(text) for text in texts]
+        missing = set().union(*parted).difference(self.known)
+        self.known.update((word, self.older[word]) for word in missing.intersection(self.older))
+        self._learn(list(missing.difference(self.known)))
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in parted]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         return encoded
 
-    def _normal(self, text: str) -> str:
-        """The text as the tokenizer normalises it. Python lowers a final sigma in its own way, so such texts are left to it."""
-        if text.isascii():
-            return text.lower()
-        return self.tokenizer.normalizer.normalize_str(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
-
-    def _ids(self, text: str) -> tuple[bytes, list[int]]:
-        """The ids of a text, and for each of them the number of the piece that it is part of."""
-        found = self.tokenizer.encode(text, add_special_tokens=False)
-        return np.array(found.ids, dtype="<u4").tobytes(), found.word_ids
+    def _learn(self, words: list[str]) -> None:
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        counts = np.bincount(np.searchsorted(starts, at, side="right") - 1, minlength=len(words))
+        ids, ends = np.array(found.ids, dtype="<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+        self.known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
 
 @lru_cache(maxsize=1)
-def piece_ids(description: str) -> PieceIds:
-    """One for all tasks of a worker, so that pieces learnt in one task serve the next."""
-    return PieceIds(description)
+def word_ids(description: str) -> WordIds:
+    """One for all tasks of a worker, so that words learnt in one task serve the next."""
+    return WordIds(description)
 
 
 def closest_filling(lengths: dict[int, int], capacity: int) -> dict[int, int]:
@@ -185,29 +174,30 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
 
     ``capacity`` is a power of two, and ``tokenizer`` the JSON file of a tokenizer that drops white space.
     ``end_id`` follows each document, so a null or empty text is one token. Every token lies in one piece, and
-    ``ids_crc32`` is the checksum of the piece's ids. Each task packs the documents it reads, without a shuffle;
+    ``ids_crc32`` is the checksum of the piece's ids. A document without a ``doc_id`` is packed like any other, and so is
+    each of several equal rows. Each task packs the documents it reads, without a shuffle;
     ``sequence_id`` holds the task's partition in its upper bits. Every sequence is full or a power of two long.
     """
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     end = end_id.to_bytes(4, "little")
 
-    def packed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = piece_ids(shared.value)
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(shared.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
-        for frame in frames:
-            for at in range(0, len(frame), BATCH_TEXTS):
-                part = frame.iloc[at:at + BATCH_TEXTS]
-                ids = pieces.encode(part["text"])
-                yield rows([p for doc_id, own in zip(part["doc_id"], ids) for p in packer.add(doc_id, own + end)])
+        for batch in batches:
+            for at in range(0, len(batch), BATCH_TEXTS):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(at, BATCH_TEXTS).columns)
+                yield rows([p for doc_id, own in zip(doc_ids, words.encode(texts)) for p in packer.add(doc_id, own + end)])
         yield rows(list(packer.settle()))
 
     names = [field.split(" ")[0] for field in COLUMNS.split(", ")]
 
-    def rows(pieces: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(pieces, columns=names)
+    def rows(pieces: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*pieces) if pieces else [()] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
-    return docs.select("doc_id", "text").mapInPandas(packed, COLUMNS)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, COLUMNS)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

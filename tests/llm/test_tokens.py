@@ -71,3 +71,11 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, tokenizer_file(packing.TOKENIZER)).count() == 0
     assert token_counts.token_counts(docs, tokenizer_file(token_counts.TOKENIZER)).count() == 0
+
+
+def test_documents_without_an_id_leave_other_ids_whole(spark):
+    large = 1152921504606846977
+    docs = spark.createDataFrame([(None, "one"), (large, "two " * 3000), (large, None)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(docs, tokenizer_file(packing.TOKENIZER)).collect()
+    assert {p["doc_id"] for p in pieces} == {None, large}
+    assert sum(p["length"] for p in pieces) == 2 + 3001 + 1
