@@ -8,6 +8,7 @@ holds the article. Siblings that score well beside it belong to it too, and so d
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -77,6 +78,7 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
+        self.open: Counter[str] = Counter()
         self.elements = [self.root]
         self.feed(html)
         self.close()
@@ -96,6 +98,7 @@ class Tree(HTMLParser):
         self.elements.append(element)
         if tag not in EMPTY:
             self.at = element
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,13 +112,26 @@ class Tree(HTMLParser):
 
     def _end(self, tags: set[str], beyond: set[str]) -> None:
         """Close the innermost open element of these tags, unless one of ``beyond`` comes first."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.at
-        while element.parent is not None and element.tag not in tags:
+        closed = [element.tag]
+        while element.tag not in tags:
             if element.tag in beyond:
                 return
             element = element.parent
-        if element.parent is not None:
-            self.at = element.parent
+            closed.append(element.tag)
+        self.at = element.parent
+        self.open.subtract(closed)
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Sections such as ``<![if IE]>`` are comments up to the next ``>``."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that nothing ends goes on to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
 
 
 def leave_out_side_parts(tree: Tree) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from coderank.llm.main_text import extract_main_text, main_text
 
 LONG = "This is a sentence of the article, with commas, and it goes on for quite some time, as articles do."
@@ -56,3 +58,12 @@ def test_pages_without_text(spark):
                                   "page_id long, url string, html string, text int")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, None, ""), (2, "u", ""), (3, "u", ""), (3, "u", "")]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_broken_pages():
+    # Made up for the test: marked sections, comments without an end, unclosed and very deeply nested elements.
+    assert main_text(page(f"<article><p>{LONG}</p><![foo]><![if !IE]><p>End.</p><![endif]></article>")) == f"{LONG}\nEnd."
+    assert main_text(page(f"<article><p>{LONG}</p><!-- note <p>{LONG}</p></article>")) == LONG
+    began = time.perf_counter()
+    assert main_text(page("<div>" * 50_000 + f"<p>{LONG}</p>" + "</div>" * 50_000)) == LONG
+    assert time.perf_counter() - began < 10
