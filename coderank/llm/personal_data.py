@@ -90,7 +90,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Both are arrays of kind, start, end and value, in the order of kinds and places. A null text has neither.
     Equal texts have equal spans; repeated rows stay.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text", F.length("text")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text", F.length("text")))
     found = texts.select("doc_id", "text_key", "text", personal_data_in(F.col("text")).alias("base"))
     found = stored(found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
     words = stored(revealing_words(found.where("text is not null").select("text"), docs))
