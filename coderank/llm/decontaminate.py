@@ -133,15 +133,15 @@ def passage_sets(benchmark: DataFrame, window: int = WINDOW_WORDS, limit: int =
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // limit
     for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).where("item_id is not null")
+        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
         yield Passages(((row["item_id"], bytes(row["text"] or b"")) for row in rows.toLocalIterator()), window)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``(doc_id, n_words, n_hit, items)``: how much of each document lies in benchmark passages, and of which items.
 
-    A passage is ``window`` successive words of an item, or a shorter item as a whole; items without words or
-    without an id match nothing. ``items`` is sorted. A null or wordless text has zero words and no items.
+    A passage is ``window`` successive words of an item, or a shorter item as a whole; items without words match
+    nothing, and those without an id are not named. ``items`` is sorted. A null or wordless text has zero words and no items.
     """
     found = F.struct(F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
     for passages in passage_sets(benchmark, window):
@@ -162,7 +162,7 @@ def _search(spark: SparkSession, passages: Passages):
             if hits is not None:
                 hit |= np.unpackbits(np.frombuffer(hits, dtype=np.uint8), count=len(words)).astype(bool)
                 items = items.union(known)
-            rows.append((len(words), int(hit.sum()), np.packbits(hit).tobytes(), sorted(items)))
+            rows.append((len(words), int(hit.sum()), np.packbits(hit).tobytes(), sorted(items - {None})))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "hits", "items"])
 
     return search

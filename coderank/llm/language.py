@@ -120,8 +120,8 @@ def identify_languages(docs: DataFrame, centroids: Centroids | None) -> DataFram
             language[at], score[at], rejected[at] = model.language[best], cosine, cosine < model.reach[best]
         return pd.DataFrame({"lang_pred": language, "score": score, "rejected": rejected})
 
-    kept = [F.col(f"`{name}`") for name in docs.columns if name not in ("lang_pred", "score", "rejected")]
-    return docs.select(*kept, identified("text").alias("found")).select(*kept, "found.*")
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("lang_pred", "score", "rejected")]
+    return docs.select(F.struct("*").alias("row"), identified("text").alias("found")).select(*kept, "found.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,3 +66,11 @@ def test_empty_benchmark_matches_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = decontaminate.benchmark_matches(docs, spark.createDataFrame([], "item_id string, text string")).first()
     assert (row["n_words"], row["n_hit"], row["items"]) == (2, 0, [])
+
+
+def test_items_without_an_id_are_found_but_not_named(spark):
+    docs = spark.createDataFrame([(1, "a zebra crossing b"), (2, None), (2, "zebra")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "Zebra, crossing!"), ("7", "b")], "item_id string, text string")
+    found = decontaminate.benchmark_matches(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found) == [(1, 4, 3, ["7"]), (2, 0, 0, []), (2, 1, 0, [])]
+    assert decontaminate.benchmark_matches(docs.limit(0), benchmark).count() == 0
