@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coderank.llm.common import between_spaces, read_columns
+from coderank.llm.token_counts import byte_symbols
+from coderank.llm.word_bpe import pieces_of
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -32,41 +34,53 @@ POOL_DOCUMENTS = 2_000
 REMEMBERED = 150_000
 BATCH_TEXTS = 128
 
+#: The character that stands for each byte.
+BYTES = dict(enumerate(byte_symbols()))
+
 COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit numbers, put together from those of remembered words.
 
-    It serves tokenizers that drop white space and never merge across it. The ids of a text are then those of its words
-    in a row, and a word goes through the tokenizer when it is new.
+    It serves byte-level tokenizers that lower the case, drop white space and never merge across what ``pieces_of`` parts.
+    The ids of a text are then those of its words in a row, and a word goes through the tokenizer's model when it is new.
     """
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens added; a null text has none."""
         parted = [between_spaces(text) for text in texts]
-        missing = set().union(*parted).difference(self.known)
-        self.known.update((word, self.older[word]) for word in missing.intersection(self.older))
-        self._learn(list(missing.difference(self.known)))
+        for word in set().union(*parted).difference(self.known):
+            known = self.older.get(word)
+            self.known[word] = self._learn(word) if known is None else known
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in parted]
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         return encoded
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-        counts = np.bincount(np.searchsorted(starts, at, side="right") - 1, minlength=len(words))
-        ids, ends = np.array(found.ids, dtype="<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
-        self.known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+    def _learn(self, word: str) -> bytes:
+        if any(mark in word for mark in self.special):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return b"".join(map(self._piece, pieces_of(word)))
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of what is merged for itself. One of ASCII is also a word, so it may be known."""
+        plain = piece.isascii()
+        ids = (self.known.get(piece) or self.older.get(piece)) if plain else None
+        if ids is None:
+            ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTES)))
+            if plain:
+                self.known[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)

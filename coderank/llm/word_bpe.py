@@ -11,14 +11,15 @@ import json
 import os
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coderank.llm.common import between_spaces, read_columns
 from coderank.llm.token_counts import byte_symbols
@@ -36,6 +37,11 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 _NO_RANK = np.iinfo(np.int64).max
 
 
+def pieces_of(word: str) -> list[str]:
+    """What is merged for itself, composed and in lower case. Only a capital sigma is lowered by its neighbours, so it goes first."""
+    return PIECE.findall(word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+
+
 class WordBpe:
     """Encodes as the ``tokenizers`` library does with a given JSON description.
 
@@ -83,8 +89,7 @@ class WordBpe:
                 new.append(word)
             else:
                 self.known[word] = ids
-        # Only a capital sigma is lowered by its neighbours, so it goes first.
-        pieces = [PIECE.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()) for word in new]
+        pieces = list(map(pieces_of, new))
         distinct = {piece: i for i, piece in enumerate(dict.fromkeys(piece for own in pieces for piece in own))}
         ids = self.merge([piece.encode() for piece in distinct])
         self.known.update((word, b"".join([ids[distinct[piece]] for piece in own])) for word, own in zip(new, pieces))
@@ -207,34 +212,35 @@ def with_token_ids(docs: DataFrame, tokenizer: str, text: str = "text", ids: str
     ids. Texts are encoded whole, however long, and repeated rows each for themselves. Other columns stay, but for one
     that is already named ``ids``, which is replaced.
     """
-    shared = _shared(docs, tokenizer)
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = word_bpe(shared.value)
-        for texts in batches:
-            parts = (bpe.encode(texts[i:i + BATCH_TEXTS]) for i in range(0, len(texts), BATCH_TEXTS))
-            yield pd.Series([ids for part in parts for ids in part], dtype=object)
-
-    return docs.withColumn(ids, encoded(text))
+    return _with_column(docs, tokenizer, text, ids, "binary", lambda description: word_bpe(description).encode)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text that the ids from :func:`with_token_ids` stand for; without ids it is empty."""
-    shared = _shared(docs, tokenizer)
-
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = token_names(shared.value)
-        for column in batches:
-            yield pd.Series([decode(ids or b"", names) for ids in column], dtype=object)
+    def decoder(description: str) -> Callable[[list[bytes | None]], list[str]]:
+        names = token_names(description)
+        return lambda column: [decode(own or b"", names) for own in column]
 
-    return docs.withColumn(text, decoded(ids))
+    return _with_column(docs, tokenizer, ids, text, "string", decoder)
 
 
-def _shared(docs: DataFrame, tokenizer: str):
+def _with_column(docs: DataFrame, tokenizer: str, source: str, target: str, kind: str, changing: Callable) -> DataFrame:
+    """``docs`` with the column ``target`` made from ``source``, a few rows at a time, so that long texts don't add up."""
     with open(tokenizer, encoding="utf-8") as file:
-        return docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    arrow = pa.binary() if kind == "binary" else pa.string()
+
+    def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change = changing(shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                made = pa.array(change(part.column(source).to_pylist()), arrow)
+                stays = [name for name in part.schema.names if name != target]
+                yield pa.RecordBatch.from_arrays([*map(part.column, stays), made], [*stays, target])
+
+    stays = StructType([field for field in docs.schema if field.name != target])
+    return docs.mapInArrow(mapped, stays.add(target, kind))
 
 
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
