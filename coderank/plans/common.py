@@ -48,3 +48,10 @@ def ranked_symbols(spark: SparkSession, tables_dir: str, extra: list[str] = (),
     """:func:`scored_symbols` (score columns only) with ``rank`` inside each dataset."""
     scored = scored_symbols(spark, tables_dir, extra=extra, rules=rules)
     return rank_by_importance(scored.select(*dict.fromkeys(SCORE_OUTPUT + list(extra))))
+
+
+def rank_nodes(nodes: DataFrame, rules: HeuristicRules = DEFAULT_RULES) -> DataFrame:
+    """Scores and ranks ``nodes`` ``(dataset, ord, id, label, code)``, one row for each record, wherever they come from."""
+    feats = symbol_features(nodes, keep_status=False, dedupe_keys=None).checkpoint(eager=True)
+    scored = heuristic_scores(min_max(feats), rules)
+    return rank_by_importance(scored.select(*SCORE_OUTPUT))
