@@ -1,126 +1,103 @@
 """Iterative graph algorithms over all codebases at once, as DataFrame loops.
 
-* :func:`strongly_connected_components` - repeated trimming plus forward /
-  backward label propagation. Each round colours every vertex with the smallest
-  id that reaches it; a vertex whose colour is its own id is the smallest member
-  of its component, and the component is what it reaches backwards inside its
-  colour. Found components leave the graph and the next round starts.
-* :func:`dependency_layers` - longest path from a source over the graph with
-  each component collapsed, by semi-naive relaxation: only vertices whose layer
-  grew in the last step propagate.
+* :func:`dependency_layers` - longest path from a source over the graph with each component collapsed. Step k keeps
+  the vertices at which a walk of k edges ends, which are those of layer k or more. They are found from those of the step
+  before, so a vertex leaves the loop once its layer is known.
+* :func:`strongly_connected_components` - the same walks, forwards and backwards, leave only what lies on cycles or between
+  them. There each round colours every vertex with the smallest id that reaches it; a component is what a vertex of its own
+  colour reaches backwards inside the colour. Found components leave the graph and the next round starts.
 * :func:`close_pairs` - pairs of points closer than a radius, by a grid
   equi-join of each point's 3x3 neighbourhood instead of a nested-loop join.
 
 Every step is a join plus a partial aggregation keyed by (dataset, vertex); a
 hub vertex is handled by map-side aggregation and adaptive skew joins. The
-loop state is checkpointed to the session's checkpoint folder each step, in the
-same job that counts the changed rows, so lineage stays short and a lost
+loop state is checkpointed to the session's checkpoint folder each step, so lineage stays short and a lost
 executor recomputes one step at most. Every codebase, whatever its size, takes the
 same route, and a loop ends when nothing changes any more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import logging
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coderank.session import checkpoint_root
 
+log = logging.getLogger("coderank")
+
 
-def _settle(df: DataFrame, changed) -> tuple[DataFrame, int]:
-    """``df`` written to the shared folder, and how many rows ``changed`` holds for, counted by the same job."""
+def settle(df: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    """``df`` written to the shared folder, and how many rows ``counted`` holds for, counted by the same job."""
     obs = Observation()
-    df = df.observe(obs, F.count_if(changed).alias("changed")).checkpoint(eager=True)
-    return df, obs.get["changed"]
+    df = df.observe(obs, F.count_if(counted).alias("n")).checkpoint(eager=True)
+    return df, obs.get["n"]
 
 
 def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _vertex_edges(vertices: DataFrame, edges: DataFrame):
-    v = vertices.select("dataset", "id").distinct()
+def _vertex_edges(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct vertices, and distinct edges ``(dataset, src, dst)`` between two different ones of them."""
+    v = _materialise(vertices.select("dataset", "id").distinct())
     e = (edges.where(F.col("source") != F.col("target"))
          .select("dataset", F.col("source").alias("src"), F.col("target").alias("dst")).distinct())
-    return v, e
+    return v, _materialise(_between(e, v))
+
+
+def _between(e: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges whose ends are both among ``vertices``."""
+    return (e.join(vertices.select("dataset", F.col("id").alias("src")), ["dataset", "src"], "left_semi")
+            .join(vertices.select("dataset", F.col("id").alias("dst")), ["dataset", "dst"], "left_semi"))
 
 
-def _forward_min_colours(active: DataFrame, e: DataFrame) -> DataFrame:
+def _walks(e: DataFrame, src: str = "src", dst: str = "dst") -> tuple[DataFrame, DataFrame]:
+    """``(dataset, id, length)`` of the longest walk that ends at each vertex, and the vertices where walks of any length end.
+
+    The first has no row for a vertex without an incoming edge. ``src`` and ``dst`` swapped give the walks that begin there.
+    """
+    ends, n = settle(e.select("dataset", F.col(dst).alias("id")).distinct(), F.lit(True))
+    held, before = [], -1
+    # The vertices of one step are among those of the step before, so an equal number means the same vertices.
+    while n not in (0, before):
+        held.append(ends.withColumn("length", F.lit(len(held) + 1)))
+        before = n
+        starts = ends.withColumnRenamed("id", src)
+        ends, n = settle(e.join(starts, ["dataset", src], "left_semi").select("dataset", F.col(dst).alias("id")).distinct(), F.lit(True))
+    log.info("walks of up to %d edges", len(held))
+    nothing = ends.limit(0).withColumn("length", F.lit(0))
+    return reduce(DataFrame.unionByName, held, nothing).groupBy("dataset", "id").agg(F.max("length").alias("length")), ends
+
+
+def _smallest_reaching(vertices: DataFrame, e: DataFrame) -> DataFrame:
     """(dataset, id, colour): the smallest id among the vertices that reach each vertex."""
-    state = active.select("dataset", "id", F.col("id").alias("colour"), F.lit(True).alias("changed"))
-    state, _ = _settle(state, F.lit(True))
-    while True:
-        frontier = state.where("changed").select("dataset", F.col("id").alias("src"), F.col("colour").alias("_c"))
-        cand = (frontier.join(e, ["dataset", "src"]).groupBy("dataset", F.col("dst").alias("id"))
-                .agg(F.min("_c").alias("_cand")))
-        nxt = state.join(cand, ["dataset", "id"], "left").select(
-            "dataset", "id", F.least("colour", F.coalesce("_cand", "colour")).alias("colour"),
-            F.coalesce(F.col("_cand") < F.col("colour"), F.lit(False)).alias("changed"))
-        state, n = _settle(nxt, F.col("changed"))
-        if n == 0:
-            return _materialise(state.drop("changed"))
-
-
-def _backward_reach(colours: DataFrame, e: DataFrame) -> DataFrame:
-    """(dataset, id, component) for vertices reached backwards from their colour's root."""
-    src_c = colours.select("dataset", F.col("id").alias("src"), F.col("colour").alias("_cs"))
-    dst_c = colours.select("dataset", F.col("id").alias("dst"), F.col("colour").alias("_cd"))
-    same = (e.join(src_c, ["dataset", "src"]).join(dst_c, ["dataset", "dst"])
-            .where(F.col("_cs") == F.col("_cd")).select("dataset", "src", "dst"))
-    same = _materialise(same)
-    root = F.col("colour") == F.col("id")
-    state, _ = _settle(colours.select("dataset", "id", "colour", root.alias("reached"), root.alias("new")),
-                           F.lit(True))
+    state = vertices.select("dataset", "id", F.col("id").alias("colour"))
     while True:
-        frontier = state.where("new").select("dataset", F.col("id").alias("dst"))
-        hit = frontier.join(same, ["dataset", "dst"]).select("dataset", F.col("src").alias("id")).distinct()
-        hit = hit.withColumn("_hit", F.lit(True))
-        nxt = state.join(hit, ["dataset", "id"], "left").select(
-            "dataset", "id", "colour", (F.col("reached") | F.coalesce("_hit", F.lit(False))).alias("reached"),
-            (~F.col("reached") & F.coalesce("_hit", F.lit(False))).alias("new"))
-        state, n = _settle(nxt, F.col("new"))
+        sent = e.join(state.select("dataset", F.col("id").alias("src"), "colour"), ["dataset", "src"])
+        sent = sent.groupBy("dataset", F.col("dst").alias("id")).agg(F.min("colour").alias("sent"))
+        now = state.withColumnRenamed("colour", "before").join(sent, ["dataset", "id"], "left").withColumn("colour", F.least("before", "sent"))
+        now, n = settle(now, F.col("colour") != F.col("before"))
+        state = now.select("dataset", "id", "colour")
         if n == 0:
-            return _materialise(state.where("reached").select("dataset", "id", F.col("colour").alias("component")))
+            return state
 
 
-def _trim_to_fixpoint(active: DataFrame, e: DataFrame):
-    """Repeatedly removes vertices without an incoming or an outgoing edge among the rest.
-
-    Such vertices lie on no cycle, so each is its own component. Every vertex
-    carries its live in- and out-degree; a step removes the vertices whose degree
-    reached 0 and subtracts only their edges from the neighbours' degrees, so
-    each edge is read by one step's join instead of by every step. The removed
-    frontier is small in later steps, where adaptive execution broadcasts it.
-    Returns the removed vertices and the remaining graph.
-    """
-    keys = ["dataset", "id"]
-    e = _materialise(e.join(active.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
-                     .join(active.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi"))
-    outs = e.groupBy("dataset", F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_out"))
-    ins = e.groupBy("dataset", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_in"))
-    out_deg, in_deg = F.coalesce(F.col("_out"), F.lit(0)), F.coalesce(F.col("_in"), F.lit(0))
-    state = active.join(outs, keys, "left").join(ins, keys, "left").select(
-        *keys, out_deg.alias("out_deg"), in_deg.alias("in_deg"), F.lit(True).alias("alive"),
-        ((out_deg == 0) | (in_deg == 0)).alias("drop"))
-    state, n = _settle(state, F.col("drop"))
-    while n:
-        gone = state.where("drop").select("dataset", "id")
-        less_in = (e.join(gone.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
-                   .groupBy("dataset", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("_less_in")))
-        less_out = (e.join(gone.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi")
-                    .groupBy("dataset", F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_less_out")))
-        out_deg = F.col("out_deg") - F.coalesce(F.col("_less_out"), F.lit(0))
-        in_deg = F.col("in_deg") - F.coalesce(F.col("_less_in"), F.lit(0))
-        alive = F.col("alive") & ~F.col("drop")
-        nxt = state.join(less_in, keys, "left").join(less_out, keys, "left").select(
-            *keys, out_deg.alias("out_deg"), in_deg.alias("in_deg"), alive.alias("alive"),
-            (alive & ((out_deg == 0) | (in_deg == 0))).alias("drop"))
-        state, n = _settle(nxt, F.col("drop"))
-    trimmed = state.where(~F.col("alive")).select("dataset", "id", F.col("id").alias("component"))
-    rest = state.where("alive").select("dataset", "id")
-    rest_e = _materialise(e.join(rest.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
-                          .join(rest.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi"))
-    return trimmed, rest, rest_e
+def _components_of(colours: DataFrame, e: DataFrame) -> DataFrame:
+    """(dataset, id, component) of the vertices that reach the vertex of their own colour inside the colour."""
+    for end in ("src", "dst"):
+        e = e.join(colours.select("dataset", F.col("id").alias(end), F.col("colour").alias(f"{end}_colour")), ["dataset", end])
+    same = _materialise(e.where("src_colour = dst_colour").select("dataset", "src", "dst", F.col("src_colour").alias("component")))
+    reached, before = colours.where("colour = id").select("dataset", "id", F.col("colour").alias("component")), -1
+    while True:
+        more = same.join(reached.select("dataset", F.col("id").alias("dst")), ["dataset", "dst"], "left_semi")
+        reached = reached.unionByName(more.select("dataset", F.col("src").alias("id"), "component")).distinct()
+        reached, n = settle(reached, F.lit(True))
+        if n == before:
+            return reached
+        before = n
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -133,27 +110,21 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> Data
     return _components(*_vertex_edges(vertices, edges))
 
 
-def _components(active: DataFrame, e: DataFrame) -> DataFrame:
-    active, e = _materialise(active), _materialise(e)
-    found = []
+def _components(vertices: DataFrame, e: DataFrame) -> DataFrame:
+    found = [vertices.limit(0).withColumn("component", F.col("id"))]
     while True:
-        trimmed, active, e = _trim_to_fixpoint(active, e)
-        found.append(trimmed)
-        if active.limit(1).count() == 0:
-            break
-        done = _backward_reach(_forward_min_colours(active, e), e)
-        found.append(done)
-        active = _materialise(active.join(done.select("dataset", "id"), ["dataset", "id"], "left_anti"))
-        e = _materialise(e.join(active.withColumnRenamed("id", "src"), ["dataset", "src"], "left_semi")
-                         .join(active.withColumnRenamed("id", "dst"), ["dataset", "dst"], "left_semi"))
-        if active.limit(1).count() == 0:
+        for ends in (("src", "dst"), ("dst", "src")):
+            _, left = _walks(e, *ends)
+            e = _materialise(_between(e, left))
+        if left.limit(1).count() == 0:
             break
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    result = _materialise(result)
-    sizes = result.groupBy("dataset", "component").agg(F.count(F.lit(1)).alias("size"))
-    return result.join(sizes, ["dataset", "component"]).select("dataset", "id", "component", "size")
+        found.append(_components_of(_smallest_reaching(left, e), e))
+        e = _materialise(_between(e, left.join(found[-1], ["dataset", "id"], "left_anti")))
+    on_cycles = reduce(DataFrame.unionByName, found)
+    result = vertices.join(on_cycles, ["dataset", "id"], "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = on_cycles.groupBy("dataset", "component").agg(F.count(F.lit(1)).alias("size"))
+    return result.join(sizes, ["dataset", "component"], "left").select(
+        "dataset", "id", "component", F.coalesce("size", F.lit(1)).alias("size"))
 
 
 def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
@@ -164,32 +135,15 @@ def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFra
     """
     checkpoint_root(vertices.sparkSession)
     v, e = _vertex_edges(vertices, edges)
-    return _layers(_components(v, e) if components is None else components, e)
-
-
-def _layers(components: DataFrame, e: DataFrame) -> DataFrame:
-    comps = _materialise(components.select("dataset", "id", "component"))
-    cs = comps.select("dataset", F.col("id").alias("src"), F.col("component").alias("c_src"))
-    cd = comps.select("dataset", F.col("id").alias("dst"), F.col("component").alias("c_dst"))
-    ce = (e.join(cs, ["dataset", "src"]).join(cd, ["dataset", "dst"])
-          .where(F.col("c_src") != F.col("c_dst")).select("dataset", "c_src", "c_dst").distinct())
-    ce = _materialise(ce)
-    state, _ = _settle(comps.select("dataset", F.col("component").alias("c")).distinct()
-                           .select("dataset", "c", F.lit(0).cast("long").alias("layer"),
-                                   F.lit(True).alias("changed")), F.lit(True))
-    while True:
-        frontier = state.where("changed").select("dataset", F.col("c").alias("c_src"), "layer")
-        cand = (frontier.join(ce, ["dataset", "c_src"]).groupBy("dataset", F.col("c_dst").alias("c"))
-                .agg((F.max("layer") + 1).alias("_cand")))
-        nxt = state.join(cand, ["dataset", "c"], "left").select(
-            "dataset", "c", F.greatest("layer", F.coalesce("_cand", "layer")).alias("layer"),
-            F.coalesce(F.col("_cand") > F.col("layer"), F.lit(False)).alias("changed"))
-        state, n = _settle(nxt, F.col("changed"))
-        if n == 0:
-            break
-    state = _materialise(state)
-    return comps.join(state.select("dataset", F.col("c").alias("component"), "layer"),
-                      ["dataset", "component"]).select("dataset", "id", "layer")
+    components = _materialise((_components(v, e) if components is None else components).select("dataset", "id", "component"))
+    # Only members of cycles are named after another vertex, so few ends of edges change.
+    renamed = components.where("id != component")
+    for end in ("src", "dst"):
+        names = renamed.select("dataset", F.col("id").alias(end), "component")
+        e = e.join(names, ["dataset", end], "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    longest, _ = _walks(_materialise(e.where("src != dst").distinct()))
+    layers = longest.select("dataset", F.col("id").alias("component"), F.col("length").cast("long").alias("layer"))
+    return components.join(layers, ["dataset", "component"], "left").select("dataset", "id", F.coalesce("layer", F.lit(0)).cast("long").alias("layer"))
 
 
 def close_pairs(points: DataFrame, radius: float = 60.0, order: list[str] = ("ord", "id")) -> DataFrame:
