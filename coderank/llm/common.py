@@ -6,7 +6,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coderank.session import checkpoint_root
+from coderank.session import checkpoint_root, run_folder
 
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -40,6 +40,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Deletes the shuffle files of a job when it ends, not when Spark next looks for unused ones.
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder. Its shuffle files go at once, so that the steps of a job don't add up on disk."""
+    spark = df.sparkSession
+    path, before = run_folder(spark, "step"), spark.conf.get(_DELETE_SHUFFLES, "false")
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold from 0 to ``folds - 1`` of a row: CRC-32 of its key as text, so it never changes between runs."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
