@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import brute_force as bf
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coderank.functions import text
 from coderank.functions.rounding import python_round
 from coderank.functions.text import code_snippet, text_features
 from coderank.operators.syntax import metrics_of, syntax_struct
@@ -116,3 +118,12 @@ def test_parser_ships_by_value():
     from coderank.operators import syntax
 
     assert syntax.__name__ in cloudpickle.list_registry_pickle_by_value()
+
+
+def test_counting_lines_takes_time_in_proportion_to_the_text(spark):
+    lines = 300_000
+    start = time.monotonic()
+    # Made up for the test: a very long source file of short lines.
+    row = spark.range(1).select(F.repeat(F.lit("x = get(1)\n\n"), lines).alias("code")).select(text.loc("code"), text.keyword_matches("code")).first()
+    assert tuple(row) == (lines, lines)
+    assert time.monotonic() - start < 60
