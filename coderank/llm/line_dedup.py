@@ -23,13 +23,12 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 
 #: Words are parted by white space, and characters of scripts written without spaces from what follows and precedes them.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Those scripts lie in the two ranges; looking up the script of every character takes long.
+_UNSPACED = (r"[\x{E00}-\x{1FFF}\x{2E80}-\x{10FFFF}&&"
+             r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]")
 _SPACE = r"[\s\x{85}\p{Z}]"
 _ANY_BREAK = rf"{_SPACE}++|(?<={_UNSPACED})(?!{_SPACE})|(?<!{_SPACE})(?={_UNSPACED})"
 
-#: One document in so many is counted to tell rare runs from common ones.
-RARITY_SHARE = 8
-
 #: How often runs of words occur is counted by hash in so many places. A run that a large share of all lines has stands out.
 RARITY_PLACES = 1 << 16
 
@@ -118,7 +117,7 @@ def first_lines(docs: DataFrame) -> DataFrame:
 
 def unlike_earlier(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of ``lines`` that are not similar to any line before them, exactly as a comparison of all pairs finds them."""
-    rare = rarity(lines_of(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(RARITY_SHARE)) == 0)))
+    rare = rarity(lines_of(docs))
 
     def rarest(own: Column) -> Column:
         n = F.size(own)

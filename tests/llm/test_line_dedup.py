@@ -65,3 +65,13 @@ def test_a_very_long_word_stays(spark):
     rows = [(1, "x" * 1_000_000), (2, "x" * 1_000_000 + " a b c d"), (3, " " + "x" * 1_000_000 + "  a b c d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == dict(rows[:2]) | {3: ""}
+
+
+def test_how_rare_a_run_is_counts_every_document(spark, monkeypatch):
+    # Made up for the test: a hundred documents of one line, all the same run of words.
+    lines = spark.range(100).selectExpr("id AS doc_id", "'one two three four five' AS text")
+    seen = []
+    counted = line_dedup.rarity
+    monkeypatch.setattr(line_dedup, "rarity", lambda rows: seen.append(rows.count()) or counted(rows))
+    line_dedup.unlike_earlier(lines, line_dedup.first_lines(lines))
+    assert seen == [100]
