@@ -1,17 +1,17 @@
 """What depends on what: central symbols, the reach of a change, and declared against real dependencies.
 
-An edge makes its source depend on its target. Loops write their state to the shared checkpoint folder each step and
-hold only the vertices that changed in it.
+An edge makes its source depend on its target. Distances travel through blocks of vertices, see
+:mod:`coderank.operators.graph_blocks`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coderank.operators.graph_algorithms import settle
+from coderank.operators.graph_blocks import BLOCK_VERTICES, Least, at_rest, numbered, with_numbers
+from coderank.operators.ranking import rank_within
 
 #: The share of its weight that a symbol hands on to what it depends on.
 HANDED_ON = 0.85
@@ -19,6 +19,10 @@ HANDED_ON = 0.85
 #: Steps of the same loop that run as one job.
 STEPS = 6
 
+#: A distance stands above this bit, and the rank of the changed symbol below it. What no changed symbol reaches is ``FAR``.
+DISTANCE_BIT = 32
+FAR = 1 << 62
+
 
 def centrality(vertices: DataFrame, links: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """``(dataset, id, centrality)``: how much of a codebase leans on each vertex; the values of a codebase sum to 1.
@@ -55,23 +59,20 @@ def changed_symbols(nodes: DataFrame) -> DataFrame:
     return versions.agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least != most").select("dataset", "id")
 
 
-def change_impact(changed: DataFrame, links: DataFrame) -> DataFrame:
+def change_impact(changed: DataFrame, links: DataFrame, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """``(dataset, id, distance, changed_id)`` of all that depends, directly or through others, on a changed symbol.
 
-    ``changed_id`` is the smallest id among the nearest changed symbols. All changed symbols are searched from at once,
-    one edge further in each step; a vertex hands on the smallest id only, and only in the step that first reaches it.
+    ``changed_id`` is the smallest id among the nearest changed symbols. All changed symbols are searched from at once: the least
+    pair of distance and rank among the changed symbols travels against the links.
     """
-    links = links.select("dataset", "source", "target").checkpoint()
-    reached, found = settle(changed.select("dataset", "id", F.lit(0).cast("long").alias("distance"), F.col("id").alias("changed_id")), F.lit(True))
-    steps = [reached]
-    while found:
-        nearer = steps[-1].select("dataset", F.col("id").alias("target"), "changed_id")
-        further = links.join(nearer, ["dataset", "target"]).groupBy("dataset", F.col("source").alias("id")).agg(F.min("changed_id").alias("changed_id"))
-        before = reduce(DataFrame.unionByName, steps).select("dataset", "id")
-        further = further.join(before, ["dataset", "id"], "left_anti").withColumn("distance", F.lit(len(steps)).cast("long"))
-        further, found = settle(further.select(reached.columns), F.lit(True))
-        steps.append(further)
-    return reduce(DataFrame.unionByName, steps)
+    ranked = rank_within(changed.select("dataset", "id"), [], ["dataset", "id"]).checkpoint()
+    ends = links.select("dataset", F.explode(F.array("source", "target")).alias("id"))
+    v, blocks = numbered(ends.unionByName(ranked.select("dataset", "id")).distinct(), block_vertices)
+    start = v.join(ranked, ["dataset", "id"], "left").select("number", F.coalesce("rank", F.lit(FAR)).alias("value"))
+    back = with_numbers(links, v).select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(1 << DISTANCE_BIT).alias("weight"))
+    reached = at_rest(start, back, blocks, Least()).where(F.col("value") < FAR)
+    nearest = reached.select("number", F.shiftright("value", DISTANCE_BIT).alias("distance"), F.col("value").bitwiseAND(F.lit((1 << DISTANCE_BIT) - 1)).alias("rank"))
+    return nearest.join(v, "number").join(ranked.select("rank", F.col("id").alias("changed_id")), "rank").select("dataset", "id", "distance", "changed_id")
 
 
 def actual_dependencies(edges: DataFrame, subcategories: DataFrame) -> DataFrame:
