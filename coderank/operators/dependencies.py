@@ -1,6 +1,6 @@
 """What depends on what: central symbols, the reach of a change, and declared against real dependencies.
 
-An edge makes its source depend on its target. Distances travel through blocks of vertices, see
+An edge makes its source depend on its target. Weights and distances travel through blocks of vertices, see
 :mod:`coderank.operators.graph_blocks`.
 """
 
@@ -9,47 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coderank.operators.graph_algorithms import settle
-from coderank.operators.graph_blocks import BLOCK_VERTICES, Least, at_rest, numbered, with_numbers
+from coderank.operators.graph_blocks import BLOCK_VERTICES, Least, Total, at_rest, numbered, with_numbers
 from coderank.operators.ranking import rank_within
 
 #: The share of its weight that a symbol hands on to what it depends on.
 HANDED_ON = 0.85
 
-#: Steps of the same loop that run as one job.
-STEPS = 6
-
 #: A distance stands above this bit, and the rank of the changed symbol below it. What no changed symbol reaches is ``FAR``.
 DISTANCE_BIT = 32
 FAR = 1 << 62
 
 
-def centrality(vertices: DataFrame, links: DataFrame, tolerance: float = 0.0005) -> DataFrame:
+def centrality(vertices: DataFrame, links: DataFrame, tolerance: float = 0.0005, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """``(dataset, id, centrality)``: how much of a codebase leans on each vertex; the values of a codebase sum to 1.
 
     ``links`` ``(dataset, source, target)`` are distinct, without self-loops, and between ``vertices`` ``(dataset, id)``.
     A walk hands on 85% of its weight at each vertex, in equal parts to its links, and begins anew with the rest; where no
     link leaves, it begins anew with all. Such restarts raise all values alike, so it is enough to sum the
-    weights of the walks from all vertices up to some length and scale the sums. If those of length k add no more than a share of
-    ``tolerance / (k + 1)`` to any sum, all longer walks together add less than ``tolerance``, and the loop ends.
+    weights of the walks from all vertices and scale the sums. Each vertex begins with weight 1. What the blocks keep back adds up to no
+    more than ``tolerance`` for any vertex, so no sum lacks more than that share of it.
     """
-    out = links.groupBy("dataset", "source").agg((HANDED_ON / F.count(F.lit(1))).alias("share"))
-    shares = links.join(out, ["dataset", "source"]).checkpoint()
-    begun = vertices.select("dataset", "id", F.lit(1.0).alias("weight")).checkpoint()
-    sums, length, more = begun, 0, 1
-    while more:
-        now = sums
-        for _ in range(STEPS):
-            sent = shares.join(now.withColumnRenamed("id", "source"), ["dataset", "source"])
-            sent = sent.select("dataset", F.col("target").alias("id"), (F.col("share") * F.col("weight")).alias("weight"))
-            now = begun.unionByName(sent).groupBy("dataset", "id").agg(F.sum("weight").alias("weight"))
-        length += STEPS
-        # What these steps added together is at least what the last of them did.
-        now = now.join(sums.withColumnRenamed("weight", "before"), ["dataset", "id"])
-        now, more = settle(now, (F.col("weight") - F.col("before")) * (length + 1) > tolerance * F.col("weight"))
-        sums = now.drop("before")
-    whole = sums.groupBy("dataset").agg(F.sum("weight").alias("all"))
-    return sums.join(whole, "dataset").select("dataset", "id", (F.col("weight") / F.col("all")).alias("centrality"))
+    v, blocks = numbered(vertices.select("dataset", "id"), block_vertices)
+    pairs = with_numbers(links, v).checkpoint()
+    shares = pairs.join(pairs.groupBy("source").agg((HANDED_ON / F.count(F.lit(1))).alias("weight")), "source").select("source", "target", "weight")
+    sums = v.join(at_rest(v.select("number", F.lit(1.0).alias("value")), shares, blocks, Total(tolerance / blocks)), "number")
+    whole = sums.groupBy("dataset").agg(F.sum("value").alias("all"))
+    return sums.join(whole, "dataset").select("dataset", "id", (F.col("value") / F.col("all")).alias("centrality"))
 
 
 def changed_symbols(nodes: DataFrame) -> DataFrame:

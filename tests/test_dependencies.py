@@ -44,6 +44,17 @@ def test_centrality_solves_the_equations(spark):
     check_centrality({(r["dataset"], r["id"]): r["centrality"] for r in found.collect()}, vertices, LINKS)
 
 
+def test_graphs_spread_over_several_blocks(spark):
+    """Blocks of four vertices at most, so that most links lead from one block to another."""
+    vertices = {(d, v) for d, *ends in LINKS for v in ends} | set(LONE)
+    links = spark.createDataFrame(LINKS, LINK)
+    found = deps.centrality(spark.createDataFrame(sorted(vertices), "dataset string, id string"), links, block_vertices=4)
+    check_centrality({(r["dataset"], r["id"]): r["centrality"] for r in found.collect()}, vertices, LINKS)
+    changed = {("a", "end"), ("b", "user1"), ("b", "user2")}
+    reached = deps.change_impact(spark.createDataFrame(sorted(changed), "dataset string, id string"), links, block_vertices=4)
+    assert {(r["dataset"], r["id"]): (r["distance"], r["changed_id"]) for r in reached.collect()} == nearest_changed(changed, LINKS)
+
+
 def test_centrality_of_whole_tables(spark, odd_dir):
     edges = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/graph_edges.parquet").select("dataset", "source", "target").collect()]
     links = sorted({e for e in edges if e[1] and e[2] and e[1] != e[2]})
