@@ -1,149 +1,99 @@
-"""Iterative graph algorithms over all codebases at once, as DataFrame loops.
-
-* :func:`dependency_layers` - longest path from a source over the graph with each component collapsed. Step k keeps
-  the vertices at which a walk of k edges ends, which are those of layer k or more. They are found from those of the step
-  before, so a vertex leaves the loop once its layer is known.
-* :func:`strongly_connected_components` - the same walks, forwards and backwards, leave only what lies on cycles or between
-  them. There each round colours every vertex with the smallest id that reaches it; a component is what a vertex of its own
-  colour reaches backwards inside the colour. Found components leave the graph and the next round starts.
+"""Graph algorithms over all codebases at once.
+
+* :func:`strongly_connected_components` - each round orders the vertices anew and finds, for each vertex, the first one that reaches it and
+  the first one that it reaches. Where both are the same vertex, it lies on a cycle with it. Links between vertices
+  that differ in one of the two can't lie on a cycle and leave the graph, and the next round starts.
+* :func:`dependency_layers` - longest path from a source over the graph with each component collapsed.
 * :func:`close_pairs` - pairs of points closer than a radius, by a grid
   equi-join of each point's 3x3 neighbourhood instead of a nested-loop join.
 
-Every step is a join plus a partial aggregation keyed by (dataset, vertex); a
-hub vertex is handled by map-side aggregation and adaptive skew joins. The
-loop state is checkpointed to the session's checkpoint folder each step, so lineage stays short and a lost
-executor recomputes one step at most. Every codebase, whatever its size, takes the
-same route, and a loop ends when nothing changes any more.
+The first two let values travel through blocks of vertices, see :mod:`coderank.operators.graph_blocks`. Every codebase,
+whatever its size, takes the same route.
 """
 
 from __future__ import annotations
 
 import logging
 from functools import reduce
+from random import Random
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coderank.session import checkpoint_root
+from coderank.operators.graph_blocks import BLOCK_BIT, BLOCK_VERTICES, TWIN, Least, at_rest, numbered, with_numbers
 
 log = logging.getLogger("coderank")
 
 
-def settle(df: DataFrame, counted: Column) -> tuple[DataFrame, int]:
-    """``df`` written to the shared folder, and how many rows ``counted`` holds for, counted by the same job."""
-    obs = Observation()
-    df = df.observe(obs, F.count_if(counted).alias("n")).checkpoint(eager=True)
-    return df, obs.get["n"]
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def _vertex_edges(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct vertices, and distinct edges ``(dataset, src, dst)`` between two different ones of them."""
-    v = _materialise(vertices.select("dataset", "id").distinct())
-    e = (edges.where(F.col("source") != F.col("target"))
-         .select("dataset", F.col("source").alias("src"), F.col("target").alias("dst")).distinct())
-    return v, _materialise(_between(e, v))
-
-
-def _between(e: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges whose ends are both among ``vertices``."""
-    return (e.join(vertices.select("dataset", F.col("id").alias("src")), ["dataset", "src"], "left_semi")
-            .join(vertices.select("dataset", F.col("id").alias("dst")), ["dataset", "dst"], "left_semi"))
-
-
-def _walks(e: DataFrame, src: str = "src", dst: str = "dst") -> tuple[DataFrame, DataFrame]:
-    """``(dataset, id, length)`` of the longest walk that ends at each vertex, and the vertices where walks of any length end.
-
-    The first has no row for a vertex without an incoming edge. ``src`` and ``dst`` swapped give the walks that begin there.
-    """
-    ends, n = settle(e.select("dataset", F.col(dst).alias("id")).distinct(), F.lit(True))
-    held, before = [], -1
-    # The vertices of one step are among those of the step before, so an equal number means the same vertices.
-    while n not in (0, before):
-        held.append(ends.withColumn("length", F.lit(len(held) + 1)))
-        before = n
-        starts = ends.withColumnRenamed("id", src)
-        ends, n = settle(e.join(starts, ["dataset", src], "left_semi").select("dataset", F.col(dst).alias("id")).distinct(), F.lit(True))
-    log.info("walks of up to %d edges", len(held))
-    nothing = ends.limit(0).withColumn("length", F.lit(0))
-    return reduce(DataFrame.unionByName, held, nothing).groupBy("dataset", "id").agg(F.max("length").alias("length")), ends
-
-
-def _smallest_reaching(vertices: DataFrame, e: DataFrame) -> DataFrame:
-    """(dataset, id, colour): the smallest id among the vertices that reach each vertex."""
-    state = vertices.select("dataset", "id", F.col("id").alias("colour"))
-    while True:
-        sent = e.join(state.select("dataset", F.col("id").alias("src"), "colour"), ["dataset", "src"])
-        sent = sent.groupBy("dataset", F.col("dst").alias("id")).agg(F.min("colour").alias("sent"))
-        now = state.withColumnRenamed("colour", "before").join(sent, ["dataset", "id"], "left").withColumn("colour", F.least("before", "sent"))
-        now, n = settle(now, F.col("colour") != F.col("before"))
-        state = now.select("dataset", "id", "colour")
-        if n == 0:
-            return state
-
-
-def _components_of(colours: DataFrame, e: DataFrame) -> DataFrame:
-    """(dataset, id, component) of the vertices that reach the vertex of their own colour inside the colour."""
-    for end in ("src", "dst"):
-        e = e.join(colours.select("dataset", F.col("id").alias(end), F.col("colour").alias(f"{end}_colour")), ["dataset", end])
-    same = _materialise(e.where("src_colour = dst_colour").select("dataset", "src", "dst", F.col("src_colour").alias("component")))
-    reached, before = colours.where("colour = id").select("dataset", "id", F.col("colour").alias("component")), -1
-    while True:
-        more = same.join(reached.select("dataset", F.col("id").alias("dst")), ["dataset", "dst"], "left_semi")
-        reached = reached.unionByName(more.select("dataset", F.col("src").alias("id"), "component")).distinct()
-        reached, n = settle(reached, F.lit(True))
-        if n == before:
-            return reached
-        before = n
-
-
-def strongly_connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def _numbered_graph(vertices: DataFrame, edges: DataFrame, block_vertices: int) -> tuple[DataFrame, DataFrame, int]:
+    """Distinct vertices with numbers, the links between two different ones of them, and the number of blocks."""
+    v, blocks = numbered(vertices.select("dataset", "id").distinct(), block_vertices)
+    return v, with_numbers(edges.where(F.col("source") != F.col("target")), v).checkpoint(), blocks
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("source", "target")).alias("number")).distinct()
+
+
+def _roots(links: DataFrame, blocks: int) -> DataFrame:
+    """``(number, root)`` of the vertices on cycles: those that reach each other share a root, which is one of them."""
+    found, rounds = [], 0
+    while not links.isEmpty():
+        # Another order of the vertices in every round, so that no chain of cycles is taken apart one by one.
+        order = Random(rounds)
+        salt = F.lit(order.getrandbits(32) | order.getrandbits(20) << BLOCK_BIT)
+        own = _ends(links).withColumn("value", F.col("number").bitwiseXOR(salt))
+        start = own.select(F.explode(F.array("number", F.col("number").bitwiseOR(F.lit(TWIN)))).alias("number"), "value")
+        twin = {end: F.col(end).bitwiseOR(F.lit(TWIN)) for end in ("source", "target")}
+        both = links.unionByName(links.select(twin["target"].alias("source"), twin["source"].alias("target")))
+        first = at_rest(start, both.withColumn("weight", F.lit(0).cast("long")), blocks, Least(), twins=True)
+        found.append(first.where("value = twin_value").select("number", F.col("value").bitwiseXOR(salt).alias("root")))
+        # Vertices that reach each other are reached from the same vertices and reach the same ones.
+        left = first.where("value != twin_value")
+        for end in ("source", "target"):
+            links = links.join(left.select(F.col("number").alias(end), F.struct("value", "twin_value").alias(f"{end}_first")), end)
+        links = links.where("source_first = target_first").select("source", "target").checkpoint()
+        rounds += 1
+    log.info("components found in %d rounds", rounds)
+    nothing = links.select(F.col("source").alias("number"), F.col("target").alias("root")).limit(0)
+    roots = reduce(DataFrame.unionByName, found, nothing)
+    return roots.join(roots.where("number != root").select("root").distinct(), "root", "left_semi").select("number", "root").checkpoint()
+
+
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """(dataset, id, component, size): component is the smallest id (code-point order) of the SCC.
 
     ``vertices``: (dataset, id); ``edges``: (dataset, source, target). Self-loops
     and edges to ids outside ``vertices`` do not matter; every vertex gets a row.
     """
-    checkpoint_root(vertices.sparkSession)
-    return _components(*_vertex_edges(vertices, edges))
-
-
-def _components(vertices: DataFrame, e: DataFrame) -> DataFrame:
-    found = [vertices.limit(0).withColumn("component", F.col("id"))]
-    while True:
-        for ends in (("src", "dst"), ("dst", "src")):
-            _, left = _walks(e, *ends)
-            e = _materialise(_between(e, left))
-        if left.limit(1).count() == 0:
-            break
-        found.append(_components_of(_smallest_reaching(left, e), e))
-        e = _materialise(_between(e, left.join(found[-1], ["dataset", "id"], "left_anti")))
-    on_cycles = reduce(DataFrame.unionByName, found)
-    result = vertices.join(on_cycles, ["dataset", "id"], "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = on_cycles.groupBy("dataset", "component").agg(F.count(F.lit(1)).alias("size"))
-    return result.join(sizes, ["dataset", "component"], "left").select(
-        "dataset", "id", "component", F.coalesce("size", F.lit(1)).alias("size"))
-
-
-def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    v, links, blocks = _numbered_graph(vertices, edges, block_vertices)
+    on_cycles = _roots(links, blocks)
+    named = on_cycles.join(v, "number").groupBy("root").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size"))
+    return v.join(on_cycles.join(named, "root"), "number", "left").select(
+        "dataset", "id", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
+
+
+def dependency_layers(vertices: DataFrame, edges: DataFrame, components: DataFrame | None = None, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """(dataset, id, layer): longest path ending at the vertex's component from a source component.
 
     Members of a cycle share a layer and self-loops are ignored. ``components`` are
     searched for unless they are given.
     """
-    checkpoint_root(vertices.sparkSession)
-    v, e = _vertex_edges(vertices, edges)
-    components = _materialise((_components(v, e) if components is None else components).select("dataset", "id", "component"))
-    # Only members of cycles are named after another vertex, so few ends of edges change.
-    renamed = components.where("id != component")
-    for end in ("src", "dst"):
-        names = renamed.select("dataset", F.col("id").alias(end), "component")
-        e = e.join(names, ["dataset", end], "left").withColumn(end, F.coalesce("component", end)).drop("component")
-    longest, _ = _walks(_materialise(e.where("src != dst").distinct()))
-    layers = longest.select("dataset", F.col("id").alias("component"), F.col("length").cast("long").alias("layer"))
-    return components.join(layers, ["dataset", "component"], "left").select("dataset", "id", F.coalesce("layer", F.lit(0)).cast("long").alias("layer"))
+    v, links, blocks = _numbered_graph(vertices, edges, block_vertices)
+    if components is None:
+        roots = _roots(links, blocks)
+    else:
+        of_component = Window.partitionBy("dataset", "component")
+        roots = v.join(components.select("dataset", "id", "component"), ["dataset", "id"]).select("number", F.min("number").over(of_component).alias("root"))
+    # Only members of cycles are named after another vertex, so few ends of links change.
+    renamed = roots.where("number != root").checkpoint()
+    for end in ("source", "target"):
+        links = links.join(renamed.withColumnRenamed("number", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    links = links.where("source != target").checkpoint()
+    start = _ends(links).withColumn("value", F.lit(0).cast("long"))
+    longest = at_rest(start, links.select("source", "target", F.lit(-1).cast("long").alias("weight")), blocks, Least())
+    placed = v.join(renamed, "number", "left").select("dataset", "id", F.coalesce("root", "number").alias("number")).join(longest, "number", "left")
+    return placed.select("dataset", "id", F.coalesce(-F.col("value"), F.lit(0)).cast("long").alias("layer"))
 
 
 def close_pairs(points: DataFrame, radius: float = 60.0, order: list[str] = ("ord", "id")) -> DataFrame:

@@ -81,6 +81,30 @@ def test_components_and_layers_equal_brute_force(spark):
     assert layers == {k: lay for k, (_, _, lay) in expected.items()}
 
 
+def test_graphs_spread_over_several_blocks(spark):
+    """Blocks of two vertices at most, so that nearly all links lead from one block to another."""
+    v, e = _frames(spark, VERTICES, EDGES)
+    expected = brute_force(VERTICES, EDGES)
+    comps = ga.strongly_connected_components(v, e, block_vertices=2)
+    assert {(r.dataset, r.id): (r.component, r.size) for r in comps.collect()} == {k: (c, s) for k, (c, s, _) in expected.items()}
+    layers = {k: lay for k, (_, _, lay) in expected.items()}
+    assert {(r.dataset, r.id): r.layer for r in ga.dependency_layers(v, e, comps, block_vertices=2).collect()} == layers
+
+
+def test_a_long_chain_takes_few_jobs(spark):
+    """The number of jobs doesn't follow the depth of a graph that fits one block."""
+    links = [("a", f"v{i}", f"v{i + 1}") for i in range(300)]
+    v, e = _frames(spark, [("a", f"v{i}") for i in range(301)], links)
+    spark.sparkContext.setJobGroup("long-chain", "layers of a chain")
+    try:
+        layers = {r.id: r.layer for r in ga.dependency_layers(v, e, v.withColumn("component", v["id"])).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("long-chain"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert layers == {f"v{i}": i for i in range(301)}
+    assert 0 < jobs < 150
+
+
 def test_hand_derived_layers(spark):
     v, e = _frames(spark, VERTICES, EDGES)
     layers = {(r.dataset, r.id): r.layer for r in ga.dependency_layers(v, e).collect()}
