@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coderank.functions import text
 from coderank.functions.rounding import python_round
 from coderank.functions.text import code_snippet, text_features
+from coderank.operators.features import spread_for_parsing
 from coderank.operators.syntax import metrics_of, syntax_struct
 
 # (code, status, loc, complexity, funcs, params, calls, returns, assigns, imports, doc_len,
@@ -127,3 +128,13 @@ def test_counting_lines_takes_time_in_proportion_to_the_text(spark):
     row = spark.range(1).select(F.repeat(F.lit("x = get(1)\n\n"), lines).alias("code")).select(text.loc("code"), text.keyword_matches("code")).first()
     assert tuple(row) == (lines, lines)
     assert time.monotonic() - start < 60
+
+
+def test_rows_are_dealt_evenly_before_parsing_and_copies_stay_together(spark):
+    # Made-up records, each delivered twice, that all lie in the first of many partitions.
+    rows = spark.range(4_000).selectExpr("'d' AS dataset", "id % 2000 AS ord", "'x = 1' AS code")
+    table = rows.coalesce(1).union(rows.limit(0).repartition(2 * spark.sparkContext.defaultParallelism))
+    dealt = spread_for_parsing(table).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert max(sizes) < sum(sizes) / spark.sparkContext.defaultParallelism
+    assert dealt.groupBy("ord").agg(F.count_distinct("part").alias("parts")).where("parts > 1").isEmpty()
