@@ -11,6 +11,7 @@ import pickle
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,24 @@ def _by_block(df: DataFrame, blocks: int) -> RDD:
     return dealt.rdd.map(lambda row: (row[0], pickle.loads(row[1]))).partitionBy(blocks)
 
 
+def _meeting(blocks: int, *parts: RDD) -> RDD:
+    """``(block, lists)``: for each block what every one of ``parts`` holds for it.
+
+    The number of blocks is named, so parts that are already dealt by block stay where they are whatever the session's parallelism.
+    """
+    def marked(at: int) -> RDD:
+        return parts[at].mapValues(lambda value: (at, value))
+
+    def sorted_out(values: Iterable[tuple]) -> list[list]:
+        lists = [[] for _ in numbers]
+        for at, value in values:
+            lists[at].append(value)
+        return lists
+
+    numbers = range(len(parts))
+    return reduce(RDD.union, map(marked, numbers)).groupByKey(blocks).mapValues(sorted_out)
+
+
 def _wired(number: int, numbers: np.ndarray, links: list[list[np.ndarray]]) -> Block:
     source, target, weight = links[0] if links else (np.array([], "i8"), np.array([], "i8"), np.array([], "i8"))
     source = np.searchsorted(numbers, source)
@@ -169,7 +188,7 @@ def at_rest(start: DataFrame, links: DataFrame, blocks: int, rule: Least | Total
         return step(block, np.full_like(values, rule.nothing), np.full(len(block.targets), rule.nothing), [(block.numbers, values)])
 
     def go_on(item: tuple) -> tuple:
-        held, states, mail = map(list, item)
+        held, states, mail = item
         values, sent, _ = states[0]
         return step(held[0][0], values, sent, mail) if mail else (values, sent, [])
 
@@ -179,7 +198,7 @@ def at_rest(start: DataFrame, links: DataFrame, blocks: int, rule: Least | Total
         if before is not None:
             before.unpersist()
         mail = state.flatMap(lambda item: item[1][2]).partitionBy(blocks)
-        before, state = state, graph.groupWith(state, mail).mapValues(go_on).persist(StorageLevel.MEMORY_AND_DISK)
+        before, state = state, _meeting(blocks, graph, state, mail).mapValues(go_on).persist(StorageLevel.MEMORY_AND_DISK)
         steps += 1
         if steps % WRITTEN_EVERY == 0:
             state.checkpoint()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark import RDD
+
 from coderank.operators import graph_algorithms as ga
 from coderank.plans import graph as graph_jobs
 
@@ -105,6 +107,23 @@ def test_a_long_chain_takes_few_jobs(spark):
     assert 0 < jobs < 150
 
 
+def test_blocks_stay_in_place_when_they_outnumber_the_cores(spark, monkeypatch):
+    context, deal, dealt_into = spark.sparkContext, RDD.partitionBy, []
+
+    def watched(*args, **kwargs):
+        dealt = deal(*args, **kwargs)
+        dealt_into.append(dealt.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(context, "_conf", context.getConf().set("spark.default.parallelism", str(context.defaultParallelism)))
+    monkeypatch.setattr(RDD, "partitionBy", watched)
+    n = context.defaultParallelism + 1
+    v, e = _frames(spark, [("a", f"v{i}") for i in range(n)], [("a", f"v{i}", f"v{i + 1}") for i in range(n - 1)])
+    layers = ga.dependency_layers(v, e, v.withColumn("component", v["id"]), block_vertices=1)
+    assert {row["id"]: row["layer"] for row in layers.collect()} == {f"v{i}": i for i in range(n)}
+    assert set(dealt_into) == {n + 1}
+
+
 def test_hand_derived_layers(spark):
     v, e = _frames(spark, VERTICES, EDGES)
     layers = {(r.dataset, r.id): r.layer for r in ga.dependency_layers(v, e).collect()}
