@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 1
 
 #: Remainders that a task keeps to choose from, and words after which a worker forgets those it hasn't met since as many.
 POOL_DOCUMENTS = 2_000
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 BATCH_TEXTS = 128
 
 #: The character that stands for each byte.
@@ -53,33 +53,39 @@ class WordIds:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        self.known: dict[str | bytes, bytes] = {}
+        self.older: dict[str | bytes, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens added; a null text has none."""
+        texts = [text or "" for text in texts]
         parted = [between_spaces(text) for text in texts]
-        for word in set().union(*parted).difference(self.known):
-            known = self.older.get(word)
-            self.known[word] = self._learn(word) if known is None else known
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in parted]
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
+        marked = any(mark in text for mark in self.special for text in texts)
+        known, older = self.known, self.older
+        for word in set().union(*parted).difference(known):
+            ids = older.get(word)
+            known[word] = self._learn(word, marked) if ids is None else ids
+        encoded = [b"".join(map(known.__getitem__, words)) for words in parted]
+        if len(known) > REMEMBERED:
+            self.known, self.older = {}, known
         return encoded
 
-    def _learn(self, word: str) -> bytes:
-        if any(mark in word for mark in self.special):
+    def _learn(self, word: str, marked: bool) -> bytes:
+        """The ids of a new word. Only if its batch is ``marked`` can a special token be written out in it."""
+        if marked and any(mark in word for mark in self.special):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return b"".join(map(self._piece, pieces_of(word)))
+        pieces = pieces_of(word)
+        return self._piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self._piece, pieces))
 
     def _piece(self, piece: str) -> bytes:
-        """The ids of what is merged for itself. One of ASCII is also a word, so it may be known."""
-        plain = piece.isascii()
-        ids = (self.known.get(piece) or self.older.get(piece)) if plain else None
+        """The ids of what is merged for itself. One of ASCII is also a word, so it may be known; others are kept by their bytes."""
+        key = piece if piece.isascii() else piece.encode()
+        ids = self.known.get(key) or self.older.get(key)
         if ids is None:
-            ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTES)))
-            if plain:
-                self.known[piece] = ids
+            symbols = piece if key is piece and piece.isprintable() else piece.encode().decode("latin-1").translate(BYTES)
+            ids = b"".join([self.id_bytes[token.id] for token in self.model.tokenize(symbols)])
+        self.known[key] = ids
         return ids
 
 

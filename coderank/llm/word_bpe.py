@@ -39,7 +39,8 @@ _NO_RANK = np.iinfo(np.int64).max
 
 def pieces_of(word: str) -> list[str]:
     """What is merged for itself, composed and in lower case. Only a capital sigma is lowered by its neighbours, so it goes first."""
-    return PIECE.findall(word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+    word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+    return [word] if word.isalpha() else PIECE.findall(word)
 
 
 class WordBpe:

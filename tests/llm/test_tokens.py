@@ -57,6 +57,22 @@ def test_every_token_lies_in_one_piece_of_a_full_sequence(spark, small_dir):
     assert all(n <= 2048 and n.bit_count() == 1 for n in sequences.values())
 
 
+def test_parts_of_words_are_merged_once():
+    with open(tokenizer_file(packing.TOKENIZER), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    model, merged = words.model, []
+
+    class Watched:
+        def tokenize(self, symbols: str) -> list:
+            merged.append(symbols)
+            return model.tokenize(symbols)
+
+    words.model = Watched()
+    texts = ["née née, Née.", "née! plain plain, <|endoftext|>née"]
+    assert words.encode(texts) == [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert len(merged) == len(set(merged)) == 5
+
+
 def test_filling_is_the_closest_of_all():
     rng = random.Random(6)
     for _ in range(200):
